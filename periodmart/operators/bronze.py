@@ -29,14 +29,20 @@ def bronze_columns(spec: FeedSpec = CANCELLATIONS) -> list[str]:
     return [*LINEAGE, *spec.fields]
 
 
-def stamp(recs: DataFrame, spec: FeedSpec = CANCELLATIONS, load_ts: str = "run_ts") -> DataFrame:
+def stamp(
+    recs: DataFrame,
+    spec: FeedSpec = CANCELLATIONS,
+    load_ts: str = "run_ts",
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Stamp landing records for Bronze.
 
     ``recs`` comes from ``sources.landing.records`` and carries the load time
     in column ``load_ts`` (the run's start, so every row of one load shares
     one value) and, when present, ``run_id``.  Adds ``_period`` (the
     delivery's period, never derived from event dates), ``_source_file``,
-    ``_ingestion_ts`` and the strictly parsed ``_event_date`` / ``_event_ts``.
+    ``_ingestion_ts`` and the strictly parsed ``_event_date`` / ``_event_ts``;
+    ``extra`` columns of ``recs`` are kept at the end.
     """
     out = [
         F.col("period").alias(PERIOD),
@@ -50,6 +56,7 @@ def stamp(recs: DataFrame, spec: FeedSpec = CANCELLATIONS, load_ts: str = "run_t
     ]
     if "run_id" in recs.columns:
         out.append(F.col("run_id").alias(RUN_ID))
+    out += [F.col(c) for c in extra]
     return recs.select(*out)
 
 

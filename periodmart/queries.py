@@ -17,8 +17,13 @@ from periodmart.operators import bronze
 from periodmart.operators.star import DIM_COLUMNS, fact_columns
 from periodmart.plans import audits, reports
 from periodmart.plans.layers import Layers
+from periodmart.functions.columns import pct
+from periodmart.session import fresh_folder
 from periodmart.sources import landing
 from periodmart.spec import CANCELLATIONS
+from periodmart.storage.backfill import Backfill
+from periodmart.storage.drills import StopAt, run_with_stops
+from periodmart.storage.warehouse import Warehouse
 
 
 def _layers(spark: SparkSession, base: str) -> Layers:
@@ -252,3 +257,116 @@ def fact_enriched_view(spark: SparkSession, base: str) -> DataFrame:
     lay = _layers(spark, base)
     s = lay.star
     return reports.fact_enriched(s["fact"], s["dim_date"], s["dim_customer"], s["dim_entity"], s["dim_channel"])
+
+
+# ----------------------------------------------------------- storage
+
+LAYER_NAMES = (
+    "history", "snapshot", "current", "curated",
+    "dim_date", "dim_customer", "dim_entity", "dim_channel", "fact",
+)
+
+
+def _backfilled(spark: SparkSession, base: str, plan: str = "batch") -> tuple[Warehouse, Layers]:
+    """Apply every load run to a fresh warehouse under the work root."""
+    lay = _layers(spark, base)
+    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
+    Backfill(lay.files, lay.lines, lay.runs, wh, plan=plan).run()
+    return wh, lay
+
+
+def replay_load_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Apply every load run in run order to stored tables; rows per layer and
+    period."""
+    wh, lay = _backfilled(spark, base)
+    return wh.row_counts(LAYER_NAMES, lay.periods)
+
+
+def resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
+    """Backfill stopped during, after and before writes, then resumed; rows
+    per layer (history excluded) and period."""
+    lay = _layers(spark, base)
+    root = fresh_folder(spark, "warehouse")
+
+    def make(hook):
+        wh = Warehouse(spark, root, hook)
+        return Backfill(lay.files, lay.lines, lay.runs, wh, plan="batch")
+
+    run_with_stops(make, [StopAt(3, "during"), StopAt(1, "after"), StopAt(6, "before")])
+    return Warehouse(spark, root).row_counts(LAYER_NAMES[1:], lay.periods)
+
+
+def history_append(spark: SparkSession, base: str) -> DataFrame:
+    """Stored Bronze history after all runs: rows and distinct fingerprints
+    per run."""
+    wh, lay = _backfilled(spark, base)
+    hist = wh.read("history")
+    per_run = hist.groupBy(F.col("_run_id").cast("long").alias("run_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("_record_hash").alias("distinct_hashes")
+    )
+    runs = lay.runs.select(
+        "run_id",
+        F.col("period").alias("_period"),
+        "delivery",
+        F.col("run_ts").cast("timestamp_ntz").alias("_ingestion_ts"),
+    )
+    out = runs.join(per_run, "run_id", "left")
+    return out.select(
+        "run_id", "_period", "delivery", "_ingestion_ts",
+        F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
+        F.coalesce("distinct_hashes", F.lit(0).cast("long")).alias("distinct_hashes"),
+    )
+
+
+def snapshot_overwrite(spark: SparkSession, base: str) -> DataFrame:
+    """Stored Bronze snapshot after all runs: each period's last run, rows
+    and distinct fingerprints."""
+    wh, lay = _backfilled(spark, base)
+    snap = wh.read("snapshot")
+    stats = snap.groupBy("_period").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("_record_hash").alias("distinct_hashes")
+    )
+    last = lay.last_runs.select(F.col("period").alias("_period"), "run_id", "delivery")
+    out = last.join(stats, "_period", "left")
+    return out.select(
+        "_period", "run_id", "delivery",
+        F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
+        F.coalesce("distinct_hashes", F.lit(0).cast("long")).alias("distinct_hashes"),
+    )
+
+
+def monthly_close(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end control row per period after all runs: last run, layer
+    counts, amount and key quality, from the stored tables."""
+    wh, lay = _backfilled(spark, base)
+    last = lay.last_runs.select(F.col("period").alias("_period"), "run_id", "delivery")
+    raw = wh.read("snapshot").groupBy("_period").agg(F.count(F.lit(1)).alias("raw_rows"))
+    cur = wh.read("curated").groupBy("_period").agg(
+        F.count(F.lit(1)).alias("curated_rows"), F.count_if(F.col("dq_key_ok")).alias("_ok")
+    )
+    fact = wh.read("fact").groupBy("_period").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum(F.coalesce("amount_total", F.lit(0))).cast("decimal(28,2)").alias("amount_total"),
+    )
+    out = last.join(raw, "_period", "left").join(cur, "_period", "left").join(fact, "_period", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "_period",
+        "run_id",
+        "delivery",
+        F.coalesce("raw_rows", zero).alias("raw_rows"),
+        F.coalesce("curated_rows", zero).alias("curated_rows"),
+        F.coalesce("fact_rows", zero).alias("fact_rows"),
+        F.coalesce("amount_total", F.lit(0).cast("decimal(28,2)")).alias("amount_total"),
+        pct(F.coalesce("_ok", zero), F.coalesce("curated_rows", zero)).alias("key_ok_pct"),
+    )
+
+
+def fact_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """The denormalized star view, written as a period-partitioned table."""
+    path = fresh_folder(spark, "fact_enriched")
+    fact_enriched_view(spark, base).write.partitionBy("_period").parquet(path)
+    return spark.read.parquet(path).select(
+        "fact_id", F.col("_period").cast("string").alias("_period"), "event_date", "event_ts",
+        "year_month", "weekday", "customer_phone", "tax_id", "entity", "channel", "amount_total",
+    )
