@@ -45,11 +45,28 @@ def trim_spaces(value: Column | str) -> Column:
     return F.btrim(_col(value), F.lit(" "))
 
 
+def _int(text: Column) -> Column:
+    return text.try_cast("int")
+
+
+def _date_parts(d: Column) -> tuple[Column, Column, Column]:
+    """Day, month and year of a ``dd/MM/yyyy`` text, as integers."""
+    return _int(F.substring(d, 1, 2)), _int(F.substring(d, 4, 2)), _int(F.substring(d, 7, 4))
+
+
 def event_date(date_text: Column | str, spec: FeedSpec) -> Column:
     """Strict event date: exactly the spec's form (``dd/MM/yyyy``), a real
-    calendar day, untrimmed; anything else is NULL."""
+    calendar day, untrimmed; anything else is NULL.
+
+    After the shape check the parts are read as integers and the day is
+    validated against the month's length, which is much cheaper per row than
+    a formatter."""
     d = _col(date_text)
-    return F.when(d.rlike(spec.date_regex), F.try_to_date(d, spec.date_format))
+    day, month, year = _date_parts(d)
+    ok = d.rlike(spec.date_regex) & month.between(1, 12) & (year >= 1)
+    first = F.make_date(year, month, F.lit(1))
+    in_month = day.between(1, F.dayofmonth(F.last_day(first)))
+    return F.when(ok, F.when(in_month, F.date_add(first, day - 1)))
 
 
 def event_ts(date_text: Column | str, time_text: Column | str, spec: FeedSpec) -> Column:
@@ -58,15 +75,11 @@ def event_ts(date_text: Column | str, time_text: Column | str, spec: FeedSpec) -
     malformed time, ``24:00`` or added seconds give NULL."""
     t = _col(time_text)
     day = event_date(date_text, spec)
-    hour = F.substring(t, 1, 2).cast("int")
-    minute = F.substring(t, 4, 2).cast("int")
+    hour = _int(F.substring(t, 1, 2))
+    minute = _int(F.substring(t, 4, 2))
     ok = day.isNotNull() & t.rlike(spec.time_regex) & (hour <= 23) & (minute <= 59)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            F.year(day), F.month(day), F.dayofmonth(day), hour, minute, F.lit(0)
-        ),
-    )
+    d, m, y = _date_parts(_col(date_text))
+    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, hour, minute, F.lit(0)))
 
 
 def key_text(c: Column) -> Column:

@@ -55,14 +55,16 @@ class Layers:
     def history(self) -> DataFrame:
         """Every run's delivery, stamped with that run's load time."""
         per_run = landing.run_files(self.catalog, self.runs)
-        recs = landing.records(self.lines, per_run, self.spec, keep=("run_id", "run_ts"))
+        bound = landing.run_files(self.files, self.runs)
+        recs = landing.records(self.lines, per_run, self.spec, keep=("run_id", "run_ts"), files=bound)
         return bronze.stamp(recs, self.spec)
 
     @cached_property
     def snapshot(self) -> DataFrame:
         """Each period's last-run delivery, every record kept."""
         per_run = landing.run_files(self.catalog, self.last_runs)
-        recs = landing.records(self.lines, per_run, self.spec, keep=("run_id", "run_ts"))
+        bound = landing.run_files(self.files, self.last_runs)
+        recs = landing.records(self.lines, per_run, self.spec, keep=("run_id", "run_ts"), files=bound)
         return bronze.stamp(recs, self.spec)
 
     @cached_property

@@ -54,13 +54,13 @@ def header_check(spark: SparkSession, base: str) -> DataFrame:
 def malformed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Data lines whose field count differs from their header's."""
     lay = _layers(spark, base)
-    return audits.malformed_lines(lay.lines, lay.catalog)
+    return audits.malformed_lines(lay.lines, lay.catalog, lay.files)
 
 
 def delivery_diff(spark: SparkSession, base: str) -> DataFrame:
     """Re-deliveries compared with the delivery they replace."""
     lay = _layers(spark, base)
-    recs = landing.records(lay.lines, lay.catalog)
+    recs = landing.records(lay.lines, lay.catalog, files=lay.files)
     return audits.delivery_diff(lay.files, recs)
 
 

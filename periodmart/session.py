@@ -40,12 +40,28 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over all cores when the scan yields fewer
+    splits than the session has cores (e.g. one large Parquet row group).
+
+    Only small inputs have so few splits, so the added shuffle is cheap; a
+    large input already has many more splits than cores and is returned
+    unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def broadcast_if_small(
+    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """Mark ``small`` for broadcast when its row count is within ``max_rows``.
 
-    The count runs on the small side only (file, run or period catalogs), so
-    it is cheap; beyond the bound the side is returned unmarked and Spark
-    plans a shuffle join instead.
+    The count runs on ``bound`` (a table with at least as many rows, e.g. the
+    file list a per-file catalog was built from) or else on ``small`` itself;
+    either is a small control table, so the check is cheap.  Beyond the
+    bound the side is returned unmarked and Spark plans a shuffle join.
     """
-    n = small.limit(max_rows + 1).count()
+    n = (bound if bound is not None else small).limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small

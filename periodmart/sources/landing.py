@@ -21,13 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.functions.columns import SEPARATOR, canonical_name, header_name
-from periodmart.session import broadcast_if_small
+from periodmart.session import broadcast_if_small, spread_if_few_splits
 from periodmart.spec import CANCELLATIONS, PERIOD, RECORD_HASH, TAX_ID_SOURCE, FeedSpec
 
 TAB = "\t"
-# A field that is exactly "" (two double quotes) is NULL; blank it before the
-# split so the record hash and the field values agree.
-_QUOTED_EMPTY = r'(?<=^|\t)""(?=\t|$)'
+QUOTED_EMPTY = '""'
+
+
+def blank_quoted_fields(line):
+    """Blank every field that is exactly ``""`` (it reads as NULL), so the
+    record hash and the field values agree.  Plain string replaces on the
+    line padded with a TAB at both ends (fields never contain TABs); two
+    passes catch adjacent ``""`` fields, whose separators overlap."""
+    padded = F.concat(F.lit(TAB), line, F.lit(TAB))
+    pattern, blank = F.lit(TAB + QUOTED_EMPTY + TAB), F.lit(TAB + TAB)
+    cleaned = F.replace(F.replace(padded, pattern, blank), pattern, blank)
+    return F.when(
+        line.contains(QUOTED_EMPTY), F.substring(cleaned, F.lit(2), F.length(cleaned) - 2)
+    ).otherwise(line)
 
 
 def read_feed(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -90,18 +101,24 @@ def records(
     catalog: DataFrame,
     spec: FeedSpec = CANCELLATIONS,
     keep: tuple[str, ...] = (),
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Records of the files in ``catalog`` (which may be any subset of files,
     e.g. one delivery), each read by its own header.
 
+    The catalog (one row per file, a few hundred bytes each) is broadcast
+    to the line scan when its row count is within bounds; ``files``, when
+    given, is a cheap upper bound on that count (the file list the catalog
+    was built from), so the check does not recompute the catalog.
+
     Output: ``file_id, line_no, path, period, delivery`` plus ``keep`` columns
     of the catalog, the canonical fields (NULL when the file lacks them),
     ``_record_hash`` (SHA-256 of the file's own fields in header order, NULL
     as ``''``, joined by ``||``) and ``_tax_id_source``.
     """
-    cat = broadcast_if_small(catalog)
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "file_id", "line_no", F.regexp_replace("line", _QUOTED_EMPTY, "").alias("_clean")
+    cat = broadcast_if_small(catalog, bound=files)
+    data = spread_if_few_splits(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))).select(
+        "file_id", "line_no", blank_quoted_fields(F.col("line")).alias("_clean")
     )
     joined = data.join(cat, "file_id")
     fields = F.split(F.col("_clean"), TAB, -1)
@@ -127,7 +144,7 @@ def records(
 
 def landing_scan(files: DataFrame, lines: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """Every record of every landing file of every delivery, with lineage."""
-    recs = records(lines, file_catalog(files, lines, spec), spec)
+    recs = records(lines, file_catalog(files, lines, spec), spec, files=files)
     return recs.select(
         "path",
         "line_no",

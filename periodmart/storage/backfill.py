@@ -101,7 +101,11 @@ class Backfill:
 
         # 1. History: every run of the batch, one copy each.
         recs = landing.records(
-            self.lines, landing.run_files(self.catalog, batch_runs), self.spec, keep=("run_id", "run_ts")
+            self.lines,
+            landing.run_files(self.catalog, batch_runs),
+            self.spec,
+            keep=("run_id", "run_ts"),
+            files=landing.run_files(self.files, batch_runs),
         )
         self.wh.replace_history(bronze.stamp(recs, self.spec))
 

@@ -41,7 +41,7 @@ def batch_records(batch: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame
     like Bronze, with the file's arrival time as load time and ``_file_id``."""
     lines = batch.select("file_id", "line_no", "line")
     catalog = landing.file_catalog(batch_files(batch), lines, spec)
-    recs = landing.records(lines, catalog, spec, keep=("delivered_ts",))
+    recs = landing.records(lines, catalog, spec, keep=("delivered_ts",), files=batch_files(batch))
     recs = recs.withColumns({"_file_id": F.col("file_id"), "_delivery": F.col("delivery")})
     return bronze.stamp(recs, spec, load_ts="delivered_ts", extra=("_file_id", "_delivery"))
 
