@@ -209,3 +209,71 @@ def history_copies(periods: DataFrame, runs: DataFrame, history: DataFrame) -> D
             for c in ("runs", "history_rows", "distinct_hashes", "multi_run_hashes")
         ],
     )
+
+
+def delivery_timeliness(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per period and delivery: files, records, first and last arrival, and
+    days between the period's close (first day of the next month) and the
+    last file's arrival.  Lines are counted per file first, so only one row
+    per file meets the small file list."""
+    per_file = (
+        lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+        .groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    f = files.join(per_file, "file_id", "left")
+    out = f.groupBy("period", "delivery").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("records"),
+        F.min("delivered_ts").cast("timestamp_ntz").alias("first_arrival"),
+        F.max("delivered_ts").cast("timestamp_ntz").alias("last_arrival"),
+    )
+    close = F.add_months(F.to_date(F.concat(F.col("period"), F.lit("-01"))), 1)
+    return out.select(
+        F.col("period").alias("_period"),
+        "delivery",
+        "files",
+        "records",
+        "first_arrival",
+        "last_arrival",
+        F.datediff(F.to_date("last_arrival"), close).alias("days_after_close"),
+    )
+
+
+IDENTITY = ("TELF_CLIENTE", "FECHA", "HORA", "CLIENTE")
+
+
+def amount_corrections(recs: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
+    """Records whose total amount changed between a delivery and the one it
+    replaces, matched on phone, date, time and customer as written.
+    Identities that repeat within either delivery are ambiguous and left
+    out; ``recs`` are landing records of all deliveries."""
+    ident = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in IDENTITY]
+    one = (
+        recs.select("period", "delivery", *ident, F.col("MONTO_TOTAL").alias("amount_text"))
+        .groupBy("period", "delivery", *IDENTITY)
+        .agg(F.count(F.lit(1)).alias("n"), F.first("amount_text").alias("amount_text"))
+        .where(F.col("n") == 1)
+        .drop("n")
+    )
+    cur = one.where(F.col("delivery") > 1)
+    prev = one.select(
+        "period",
+        (F.col("delivery") + 1).alias("delivery"),
+        *IDENTITY,
+        F.col("amount_text").alias("previous_text"),
+    )
+    both = cur.join(prev, ["period", "delivery", *IDENTITY]).where(
+        ~F.col("amount_text").eqNullSafe(F.col("previous_text"))
+    )
+    old = money(F.col("previous_text"), spec.money_scale)
+    new = money(F.col("amount_text"), spec.money_scale)
+    return both.select(
+        F.col("period").alias("_period"),
+        "delivery",
+        (F.col("delivery") - 1).alias("previous"),
+        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in IDENTITY],
+        old.alias("previous_amount"),
+        new.alias("amount"),
+        (F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))).cast("decimal(19,2)").alias("difference"),
+    )

@@ -370,3 +370,16 @@ def fact_enriched(spark: SparkSession, base: str) -> DataFrame:
         "fact_id", F.col("_period").cast("string").alias("_period"), "event_date", "event_ts",
         "year_month", "weekday", "customer_phone", "tax_id", "entity", "channel", "amount_total",
     )
+
+
+def delivery_timeliness(spark: SparkSession, base: str) -> DataFrame:
+    """How late each delivery arrived after its period closed."""
+    files, lines, _ = landing.read_feed(spark, base)
+    return audits.delivery_timeliness(files, lines)
+
+
+def amount_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Records whose amount a re-delivery corrected, with old and new amounts."""
+    lay = _layers(spark, base)
+    recs = landing.records(lay.lines, lay.catalog, files=lay.files)
+    return audits.amount_corrections(recs)
