@@ -130,9 +130,10 @@ class Backfill:
         self._replace("curated", curated, periods, stats, "rows")
 
         tables = star.star(self.wh.read("curated", periods), self.spec)
+        self.wh.replace_many({name: tables[name] for name in STAR})
         need = {"dim_date": "dated", "dim_customer": "phoned"}
         for name in STAR:
-            self._replace(name, tables[name], periods, stats, need.get(name, "rows"))
+            self._empty(name, tables[name], periods, stats, need.get(name, "rows"))
 
         self.wh.record_finished(ids)
 
@@ -154,6 +155,9 @@ class Backfill:
 
     def _replace(self, layer: str, df: DataFrame, periods: list[str], stats, need: str) -> None:
         self.wh.replace_partitions(layer, df)
+        self._empty(layer, df, periods, stats, need)
+
+    def _empty(self, layer: str, df: DataFrame, periods: list[str], stats, need: str) -> None:
         for p in periods:
             if stats.get(p, {}).get(need, 0) == 0:
                 self.wh.empty_partition(layer, df, p)

@@ -19,7 +19,9 @@ table of the same schema.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +66,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.hook = hook or WriteHook()
         self.writes = 0
+        self._lock = threading.Lock()
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{LAYERS.get(layer, layer)}"
@@ -85,10 +88,11 @@ class Warehouse:
     # ----------------------------------------------------------- writes
 
     def _write(self, layer: str, df: DataFrame, fn) -> None:
-        index = self.writes
+        with self._lock:
+            index = self.writes
+            self.writes += 1
         self.hook.before(index, layer)
         fn(self.hook.wrap(index, layer, df))
-        self.writes += 1
         self.hook.after(index, layer)
 
     def replace_partitions(self, layer: str, df: DataFrame, by: tuple[str, ...] = (PERIOD,)) -> None:
@@ -104,6 +108,17 @@ class Warehouse:
 
         self._write(layer, df, go)
 
+    def replace_many(self, tables: dict[str, DataFrame]) -> None:
+        """Replace partitions of several independent tables at once: each
+        write is its own Spark job, submitted from its own thread, so small
+        jobs share the cluster instead of queueing.  The first failure is
+        raised after all writes have finished."""
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = [pool.submit(self.replace_partitions, n, df) for n, df in tables.items()]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
+
     def empty_partition(self, layer: str, like: DataFrame, period: str) -> None:
         """Make one period of a layer empty (the schema is kept)."""
         target = f"{self.path(layer)}/{PERIOD}={period}"
