@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.functions.columns import phone, trim_spaces
-from periodmart.plans.layers import Layers
+from periodmart.plans.stored import stored_layers
 from periodmart.spec import CANCELLATIONS, FeedSpec
 
 # 2^16 registers: relative standard error about 0.4%.
@@ -100,14 +100,14 @@ def approx_top_customers(snapshot: DataFrame, spec: FeedSpec = CANCELLATIONS, sh
 
 def approx_distinct_customers_job(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct customers per period and overall."""
-    return approx_distinct_customers(Layers.read(spark, base).curated)
+    return approx_distinct_customers(stored_layers(spark, base).curated)
 
 
 def approx_amount_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
     """Approximate amount quantiles per period."""
-    return approx_amount_quantiles(Layers.read(spark, base).curated)
+    return approx_amount_quantiles(stored_layers(spark, base).curated)
 
 
 def approx_top_customers_job(spark: SparkSession, base: str) -> DataFrame:
     """Heavy-hitter phones over all stored loads."""
-    return approx_top_customers(Layers.read(spark, base).snapshot)
+    return approx_top_customers(stored_layers(spark, base).snapshot)

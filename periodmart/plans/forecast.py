@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.functions.columns import month_index, period_of_index
-from periodmart.plans.layers import Layers
+from periodmart.plans.stored import stored_layers
 from periodmart.plans.reports import _fact_totals, _join_dim, fold_channel
 
 
@@ -76,5 +76,5 @@ def forecast_cancellations(fact: DataFrame, dim_channel: DataFrame) -> DataFrame
 
 def forecast_cancellations_job(spark: SparkSession, base: str) -> DataFrame:
     """Forecast of next month's events and amount per channel."""
-    lay = Layers.read(spark, base)
+    lay = stored_layers(spark, base)
     return forecast_cancellations(lay.fact, lay.dim("dim_channel"))

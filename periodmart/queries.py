@@ -17,6 +17,7 @@ from periodmart.operators import bronze
 from periodmart.operators.star import DIM_COLUMNS, fact_columns
 from periodmart.plans import audits, reports
 from periodmart.plans.layers import Layers
+from periodmart.plans.stored import StoredLayers, bronze_view, stored_layers
 from periodmart.functions.columns import pct
 from periodmart.session import fresh_folder
 from periodmart.sources import landing
@@ -26,10 +27,16 @@ from periodmart.storage.drills import StopAt, run_with_stops
 from periodmart.storage.warehouse import Warehouse
 
 
-def _layers(spark: SparkSession, base: str) -> Layers:
+def _feed(spark: SparkSession, base: str) -> Layers:
+    """The feed tables (and the lazy layer plan over them)."""
     return Layers.read(spark, base)
 
 
+def _layers(spark: SparkSession, base: str) -> StoredLayers:
+    """The stored layers, after applying any pending load runs."""
+    return stored_layers(spark, base)
+
+
 # ----------------------------------------------------------- landing
 
 
@@ -47,19 +54,19 @@ def header_normalization(spark: SparkSession, base: str) -> DataFrame:
 
 def header_check(spark: SparkSession, base: str) -> DataFrame:
     """Header validation of every landing file."""
-    lay = _layers(spark, base)
+    lay = _feed(spark, base)
     return audits.header_check(lay.catalog)
 
 
 def malformed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Data lines whose field count differs from their header's."""
-    lay = _layers(spark, base)
+    lay = _feed(spark, base)
     return audits.malformed_lines(lay.lines, lay.catalog, lay.files)
 
 
 def delivery_diff(spark: SparkSession, base: str) -> DataFrame:
     """Re-deliveries compared with the delivery they replace."""
-    lay = _layers(spark, base)
+    lay = _feed(spark, base)
     recs = landing.records(lay.lines, lay.catalog, files=lay.files)
     return audits.delivery_diff(lay.files, recs)
 
@@ -69,7 +76,7 @@ def delivery_diff(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_period(spark: SparkSession, base: str) -> DataFrame:
     """Bronze current rows of every period's last run."""
-    return _layers(spark, base).current.select(*bronze.bronze_columns(CANCELLATIONS))
+    return bronze_view(_layers(spark, base))
 
 
 def curate_period(spark: SparkSession, base: str) -> DataFrame:
@@ -269,7 +276,7 @@ LAYER_NAMES = (
 
 def _backfilled(spark: SparkSession, base: str, plan: str = "batch") -> tuple[Warehouse, Layers]:
     """Apply every load run to a fresh warehouse under the work root."""
-    lay = _layers(spark, base)
+    lay = _feed(spark, base)
     wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
     Backfill(lay.files, lay.lines, lay.runs, wh, plan=plan).run()
     return wh, lay
@@ -285,7 +292,7 @@ def replay_load_runs(spark: SparkSession, base: str) -> DataFrame:
 def resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
     """Backfill stopped during, after and before writes, then resumed; rows
     per layer (history excluded) and period."""
-    lay = _layers(spark, base)
+    lay = _feed(spark, base)
     root = fresh_folder(spark, "warehouse")
 
     def make(hook):
@@ -380,6 +387,6 @@ def delivery_timeliness(spark: SparkSession, base: str) -> DataFrame:
 
 def amount_corrections(spark: SparkSession, base: str) -> DataFrame:
     """Records whose amount a re-delivery corrected, with old and new amounts."""
-    lay = _layers(spark, base)
+    lay = _feed(spark, base)
     recs = landing.records(lay.lines, lay.catalog, files=lay.files)
     return audits.amount_corrections(recs)
