@@ -206,31 +206,25 @@ def status_totals(curated: DataFrame) -> DataFrame:
 
 
 def cross_period_duplicates(curated: DataFrame) -> DataFrame:
-    """Customer events (phone, date) reported in two or more load periods."""
-    per = (
-        curated.where(_non_blank("phone") & F.col("event_date").isNotNull())
-        .groupBy("phone", "event_date", "_period")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Customer events (phone, date) reported in two or more load periods.
+    One shuffle: the set of periods per key is bounded by the number of
+    periods and is combined map-side."""
     return (
-        per.groupBy("phone", "event_date")
-        .agg(F.array_sort(F.collect_list("_period")).alias("periods"), F.sum("n").cast("long").alias("rows"))
+        curated.where(_non_blank("phone") & F.col("event_date").isNotNull())
+        .groupBy("phone", "event_date")
+        .agg(F.array_sort(F.collect_set("_period")).alias("periods"), F.count(F.lit(1)).alias("rows"))
         .where(F.size("periods") >= 2)
     )
 
 
 def repeat_customers(curated: DataFrame) -> DataFrame:
     """Phones with curated events in two or more load periods."""
-    per = (
-        curated.where(_non_blank("phone"))
-        .groupBy("phone", "_period")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     return (
-        per.groupBy("phone")
+        curated.where(_non_blank("phone"))
+        .groupBy("phone")
         .agg(
-            F.count(F.lit(1)).alias("periods"),
-            F.sum("n").cast("long").alias("events"),
+            F.size(F.collect_set("_period")).cast("long").alias("periods"),
+            F.count(F.lit(1)).alias("events"),
             F.min("_period").alias("first_period"),
             F.max("_period").alias("last_period"),
         )
@@ -240,9 +234,8 @@ def repeat_customers(curated: DataFrame) -> DataFrame:
 
 def top_customers_all_periods(curated: DataFrame, k: int = 50) -> DataFrame:
     """The k phones with most curated events over all periods."""
-    per = curated.groupBy("phone", "_period").agg(F.count(F.lit(1)).alias("n"))
-    totals = per.groupBy("phone").agg(
-        F.sum("n").cast("long").alias("events"), F.count(F.lit(1)).alias("periods")
+    totals = curated.groupBy("phone").agg(
+        F.count(F.lit(1)).alias("events"), F.size(F.collect_set("_period")).cast("long").alias("periods")
     )
     return totals.orderBy(F.col("events").desc(), F.col("phone").asc_nulls_last()).limit(k)
 
