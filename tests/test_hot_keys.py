@@ -41,5 +41,9 @@ def test_hot_phone(spark):
     raw_keys = {(r.split("\t")[0], r.split("\t")[1]) for r in rows}
     assert lay.current.count() == len(raw_keys)
 
+    per_phone: dict[str, int] = {}
+    for phone, _ in keys:
+        per_phone[phone] = per_phone.get(phone, 0) + 1
+    best = min(per_phone.items(), key=lambda kv: (-kv[1], kv[0]))
     top = reports.top_customers(lay.curated, k=1).first()
-    assert (top.phone, top.events) == ("955500013", hot)
+    assert (top.phone, top.events) == best
