@@ -107,3 +107,18 @@ def bronze_view(layers: Layers | StoredLayers) -> DataFrame:
     """Bronze current rows in their published column order."""
     return layers.current.select(*bronze.bronze_columns(layers.spec))
 
+
+
+def register_views(layers: Layers | StoredLayers, prefix: str = "") -> list[str]:
+    """Register every layer as a temporary view (``<prefix>curated``,
+    ``<prefix>fact``, ``<prefix>dim_channel``...) for SQL users; returns the
+    view names."""
+    views = {
+        "snapshot": layers.snapshot,
+        "current": layers.current,
+        "curated": layers.curated,
+        **layers.star,
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+    return [f"{prefix}{n}" for n in views]
