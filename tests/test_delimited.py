@@ -1,5 +1,6 @@
 """TSV landing files read with the CSV source agree with the line-table
-reader, and SQL users can query the stored layers as views."""
+reader, and SQL users can query the stored layers as views.  The files hold
+the made-up golden records of ``tests/feeds.py``."""
 
 from __future__ import annotations
 

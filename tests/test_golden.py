@@ -1,4 +1,5 @@
-"""The hand-worked golden feed through every layer and report."""
+"""The hand-worked golden feed through every layer and report (its twelve
+records are made up for the tests; see ``tests/feeds.py``)."""
 
 from __future__ import annotations
 

@@ -1,5 +1,6 @@
 """Stored layers: reload sequences, empty re-deliveries, header rejection,
-and the batch, strict and resumed backfills giving identical tables."""
+and the batch, strict and resumed backfills giving identical tables.  Small
+feeds here are made up for the tests (``tests/feeds.py``)."""
 
 from __future__ import annotations
 
