@@ -11,9 +11,10 @@ the same attributes as ``Layers``, so every report runs on either.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import os
 import threading
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,10 +85,29 @@ class StoredLayers:
         return self.star[name]
 
 
+@cache
+def _layer_code_digest() -> str:
+    """Digest of the code that defines the stored layers, so a warehouse
+    built by different layer rules is never reused."""
+    from periodmart import spec
+    from periodmart.functions import columns
+    from periodmart.operators import bronze as b
+    from periodmart.operators import cleanse as c
+    from periodmart.operators import dedup, star
+    from periodmart.sources import landing
+    from periodmart.storage import backfill, warehouse
+
+    h = hashlib.sha1()
+    for module in (spec, columns, landing, b, dedup, c, star, backfill, warehouse):
+        h.update(inspect.getsource(module).encode("utf-8"))
+    return h.hexdigest()[:12]
+
+
 def warehouse_for(spark: SparkSession, base: str) -> Warehouse:
-    """The warehouse of the feed stored in ``base``, under the work root."""
+    """The warehouse of the feed stored in ``base`` under the work root,
+    keyed by the feed folder and the layer code."""
     key = hashlib.sha1(os.path.abspath(base).encode("utf-8")).hexdigest()[:16]
-    return Warehouse(spark, f"{work_root(spark)}/warehouse-{key}")
+    return Warehouse(spark, f"{work_root(spark)}/warehouse-{key}-{_layer_code_digest()}")
 
 
 def stored_layers(spark: SparkSession, base: str, spec: FeedSpec = CANCELLATIONS) -> StoredLayers:
