@@ -30,6 +30,21 @@ def canonical(name: str) -> str:
     return re.sub(" ", "_", n.strip()).upper()
 
 
+def period_folder(root: str, source: str, period: str) -> str:
+    """Landing folder of one period: ``<root>/<source>/YYYY/MM``."""
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", period):
+        raise ValueError(f"period must be YYYY-MM, got {period!r}")
+    year, month = period.split("-")
+    return f"{root.rstrip('/')}/{source}/{year}/{month}"
+
+
+def read_landing_period(
+    spark: SparkSession, root: str, source: str, period: str, spec: FeedSpec = CANCELLATIONS
+) -> DataFrame:
+    """Records of every TSV file in one period's landing folder."""
+    return read_delimited(spark, period_folder(root, source, period), spec)
+
+
 def read_delimited(
     spark: SparkSession,
     paths: str | list[str],

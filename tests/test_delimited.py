@@ -9,7 +9,7 @@ import pytest
 from periodmart.plans.layers import Layers
 from periodmart.plans.stored import register_views
 from periodmart.sources import landing
-from periodmart.sources.delimited import read_delimited
+from periodmart.sources.delimited import period_folder, read_delimited, read_landing_period
 from tests.feeds import GOLDEN_HEADER, GOLDEN_ROWS, feed, golden
 
 
@@ -31,6 +31,15 @@ def test_tsv_folder_matches_line_table(spark, tmp_path):
     assert got.where("MONTO_TOTAL = '12,345'").count() == 1
 
 
+def test_landing_period_folder(spark, tmp_path):
+    folder = tmp_path / "cancellations" / "2025" / "03"
+    folder.mkdir(parents=True)
+    (folder / "a.tsv").write_text("\n".join([GOLDEN_HEADER, *GOLDEN_ROWS]) + "\n", encoding="utf-8")
+    assert read_landing_period(spark, str(tmp_path), "cancellations", "2025-03").count() == 12
+    with pytest.raises(ValueError):
+        period_folder(str(tmp_path), "cancellations", "2025-13")
+
+
 def test_mixed_header_orders_fail(spark, tmp_path):
     (tmp_path / "a.tsv").write_text("TELF_CLIENTE\tFECHA\tHORA\n1\t05/03/2025\t10:00\n", encoding="utf-8")
     (tmp_path / "b.tsv").write_text("FECHA\tTELF_CLIENTE\tHORA\n05/03/2025\t2\t10:00\n", encoding="utf-8")
