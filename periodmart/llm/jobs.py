@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodmart.llm import importance, line_dedup, mixing, packing, rules, simhash
+from periodmart.llm import importance, line_dedup, mixing, packing, rules, simhash, substring_dedup, vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +20,13 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", F.col("kept_text").alias("text"), "n_removed")
 
 
+def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur
+    more than once."""
+    found = substring_dedup.substring_dedup(_documents(spark, folder), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     found = simhash.near_duplicates(_documents(spark, folder), shingle=3, distance=2)
@@ -49,3 +56,9 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "removed_lines", "removed_share", "cleaned",
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vectors.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from periodmart.session import work_root
+from periodmart.session import fresh_folder, work_root
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -49,3 +49,11 @@ def byte_texts(texts: pa.Array) -> list[bytes]:
 def word_count(texts: pa.Array) -> pa.Array:
     """Words of each text, separated by ASCII white space; null has none."""
     return pa.array([len(t.split()) for t in byte_texts(texts)], pa.int64())
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a compressed table in the shared work folder; for
+    large intermediate tables."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
