@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodmart.llm.tables import numbered, settled, word_count
+from periodmart.llm.tables import numbered, settled, stored, word_count
 
 DRAW_BINS = 4096
 
@@ -91,7 +91,9 @@ def _plan(
     """The documents' sizes and the plan of their sources."""
     sized = settled(docs.select("doc_id", "source", word_count.asNondeterministic()("text").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return sized, rates(sized, cyclic_weights(sources, cycle), volume, most, seed)
+    # As a table, the plan has a known size, and Spark can spare the documents
+    # a shuffle by source.
+    return sized, stored(rates(sized, cyclic_weights(sources, cycle), volume, most, seed), "mix")
 
 
 def copies(
