@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from periodmart.llm.tables import byte_texts
 
@@ -28,9 +29,10 @@ BOILERPLATE = re.compile(
 #: A line fails above these shares of its characters or words.
 MOST_PUNCTUATION, MOST_SEPARATORS, MOST_REPEATED = 0.12, 0.2, 0.6
 
-MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " removed_lines long, removed_share double, cleaned string"
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "removed_lines")
+MEASURES = T.StructType(
+    [T.StructField(n, T.LongType()) for n in COUNTS]
+    + [T.StructField("removed_share", T.DoubleType()), T.StructField("cleaned", T.StringType())]
 )
 
 
@@ -106,7 +108,7 @@ def _measure(texts: list[bytes]) -> list[dict]:
     return rows
 
 
-@F.arrow_udf(f"struct<{MEASURES.replace(' long', ': long').replace(' double', ': double').replace(' string', ': string')}>")
+@F.arrow_udf(MEASURES)
 def measures(column: pa.Array) -> pa.Array:
     """Rule measures and the cleaned text of every document."""
     rows, chunk, held = [], [], 0
@@ -118,7 +120,7 @@ def measures(column: pa.Array) -> pa.Array:
             chunk, held = [], 0
     rows += _measure(chunk)
     kinds = {"removed_share": pa.float64(), "cleaned": pa.string()}
-    names = [x.split()[0] for x in MEASURES.split(",")]
+    names = MEASURES.names
     return pa.StructArray.from_arrays([pa.array([r[n] for r in rows], kinds.get(n, pa.int64())) for n in names], names)
 
 
