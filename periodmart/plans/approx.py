@@ -52,42 +52,11 @@ def approx_amount_quantiles(curated: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
-def heavy_hitters(
-    records: DataFrame,
-    key: str,
-    share: float = 0.01,
-    sample_rows: int = 200_000,
-    seed: int = 17,
-) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with their exact counts.
-
-    Pass 1 counts the rows and draws a uniform sample of about
-    ``sample_rows``; keys whose sample share reaches half of ``share`` are
-    candidates (at most ``2 / share`` of them).  Pass 2 counts only the
-    candidates, broadcast as a filter, and keeps those at ``share`` or more.
-    With 200,000 sampled rows a key at 0.9% or more of all rows is a
-    candidate except with negligible probability.
-    """
-    spark = records.sparkSession
-    total = records.count()
-    if total == 0:
-        return spark.createDataFrame([], f"{key} string, records long")
-    fraction = min(1.0, sample_rows / total)
-    sample = records.sample(fraction=fraction, seed=seed) if fraction < 1.0 else records
-    expected = total * fraction
-    cand = (
-        sample.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= F.lit(share / 2 * expected))
-        .select(key)
-    )
-    counts = (
-        records.join(F.broadcast(cand), key, "left_semi")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    return counts.where(F.col("records") >= F.lit(share * total))
+def heavy_hitters(records: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+    """Keys that hold at least ``share`` of all rows, with their counts.  Each
+    task counts its own rows first, so a frequent key shuffles few rows."""
+    counts = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("records"))
+    return counts.where(F.col("records") >= F.lit(share * records.count()))
 
 
 def approx_top_customers(snapshot: DataFrame, spec: FeedSpec = CANCELLATIONS, share: float = 0.01) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from periodmart.functions.columns import money, phone, trim_spaces
 from periodmart.operators.cleanse import tax_id_text
-from periodmart.session import broadcast_if_small
+from periodmart.session import as_table
 from periodmart.sources.landing import TAB, header_fields
 from periodmart.spec import CANCELLATIONS, FeedSpec
 
@@ -41,9 +41,9 @@ def header_check(catalog: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFram
     return out.withColumn("ok", (F.size("missing_required") == 0) & (F.size("collisions") == 0))
 
 
-def malformed_lines(lines: DataFrame, catalog: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def malformed_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their file's header."""
-    widths = broadcast_if_small(catalog.select("file_id", F.col("n_fields").alias("expected")), bound=files)
+    widths = as_table(catalog.select("file_id", F.col("n_fields").alias("expected")), "widths")
     tabs = F.length("line") - F.length(F.replace(F.col("line"), F.lit(TAB), F.lit("")))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_id", "line_no", (tabs + 1).cast("int").alias("found")

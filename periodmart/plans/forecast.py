@@ -35,7 +35,9 @@ def channel_series(fact: DataFrame, dim_channel: DataFrame) -> DataFrame:
     months = per.groupBy("channel").agg(F.min("t").alias("first_t")).select(
         "channel", F.explode(F.sequence(F.col("first_t"), F.lit(last_t))).alias("t")
     )
-    out = months.join(per, ["channel", "t"], "left")
+    known = per.select(F.col("channel").alias("_channel"), F.col("t").alias("_t"), "events", "amount")
+    same = F.col("channel").eqNullSafe(F.col("_channel")) & (F.col("t") == F.col("_t"))
+    out = months.join(known, same, "left")
     return out.select(
         "channel",
         "t",

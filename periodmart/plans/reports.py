@@ -443,8 +443,10 @@ def period_kpi_change(kpis: DataFrame) -> DataFrame:
     out = kpis.select("_period", "events", "amount_total").join(prev, "_period", "left")
 
     def change(cur: Column, before: Column) -> Column:
-        ratio = F.try_divide((cur - before).cast("decimal(38,6)") * F.lit(100), before.cast("decimal(38,6)"))
-        return F.when(before.isNotNull() & (before != 0), F.round(ratio, 2).cast("double"))
+        # In hundredths and whole numbers, so halves are rounded up exactly.
+        whole = lambda x: (F.abs(x).cast("decimal(28,2)") * 100).cast("decimal(32,0)")
+        size = F.call_function("div", whole(cur - before) * 20000 + whole(before), whole(before) * 2)
+        return F.when(before != 0, F.signum(cur - before) * F.signum(before) * size / F.lit(100.0))
 
     return out.select(
         "_period",

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import itertools
 import os
 import threading
+import warnings
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from periodmart.operators.star import DIM_COLUMNS, fact_columns
 from periodmart.plans.layers import Layers
 from periodmart.session import work_root
 from periodmart.spec import CANCELLATIONS, FeedSpec
-from periodmart.storage.backfill import Backfill
+from periodmart.storage.backfill import Backfill, HeaderError
 from periodmart.storage.warehouse import Warehouse
 
 _LOCKS: dict[str, threading.Lock] = {}
@@ -110,16 +112,34 @@ def warehouse_for(spark: SparkSession, base: str) -> Warehouse:
     return Warehouse(spark, f"{work_root(spark)}/warehouse-{key}-{_layer_code_digest()}")
 
 
+def _current_warehouse(spark: SparkSession, root: str, feed: Layers) -> Warehouse:
+    """The first warehouse below ``root`` whose loaded feed files all still
+    exist unchanged, or a new one.  Added files are loaded into the old one."""
+    parts = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for t in (feed.files, feed.lines)]
+    now = parts[0].union(parts[1]).distinct()
+    for number in itertools.count():
+        wh = Warehouse(spark, f"{root}/{number}")
+        seen = wh.loaded_files()
+        if seen is None or seen.join(now, now.columns, "left_anti").isEmpty():
+            added = now if seen is None else now.join(seen, now.columns, "left_anti")
+            wh.record_files(added)
+            return wh
+
+
 def stored_layers(spark: SparkSession, base: str, spec: FeedSpec = CANCELLATIONS) -> StoredLayers:
     """Bring the feed's warehouse up to date with ``load_runs`` and return
     its stored layers.  Concurrent callers for one feed wait for one
     backfill instead of racing."""
     feed = Layers.read(spark, base, spec)
-    wh = warehouse_for(spark, base)
+    root = warehouse_for(spark, base).root
     with _LOCKS_GUARD:
-        lock = _LOCKS.setdefault(wh.root, threading.Lock())
+        lock = _LOCKS.setdefault(root, threading.Lock())
     with lock:
-        Backfill(feed.files, feed.lines, feed.runs, wh, spec).run()
+        wh = _current_warehouse(spark, root, feed)
+        try:
+            Backfill(feed.files, feed.lines, feed.runs, wh, spec).run()
+        except HeaderError as error:
+            warnings.warn(f"load runs rejected: {error}", stacklevel=2)
     return StoredLayers(feed, wh)
 
 

@@ -61,13 +61,13 @@ def header_check(spark: SparkSession, base: str) -> DataFrame:
 def malformed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Data lines whose field count differs from their header's."""
     lay = _feed(spark, base)
-    return audits.malformed_lines(lay.lines, lay.catalog, lay.files)
+    return audits.malformed_lines(lay.lines, lay.catalog)
 
 
 def delivery_diff(spark: SparkSession, base: str) -> DataFrame:
     """Re-deliveries compared with the delivery they replace."""
     lay = _feed(spark, base)
-    recs = landing.records(lay.lines, lay.catalog, files=lay.files)
+    recs = landing.records(lay.lines, lay.catalog)
     return audits.delivery_diff(lay.files, recs)
 
 
@@ -274,12 +274,10 @@ LAYER_NAMES = (
 )
 
 
-def _backfilled(spark: SparkSession, base: str, plan: str = "batch") -> tuple[Warehouse, Layers]:
-    """Apply every load run to a fresh warehouse under the work root."""
-    lay = _feed(spark, base)
-    wh = Warehouse(spark, fresh_folder(spark, "warehouse"))
-    Backfill(lay.files, lay.lines, lay.runs, wh, plan=plan).run()
-    return wh, lay
+def _backfilled(spark: SparkSession, base: str) -> tuple[Warehouse, Layers]:
+    """The feed's own warehouse after every load run."""
+    stored = stored_layers(spark, base)
+    return stored.wh, stored.feed
 
 
 def replay_load_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -297,7 +295,7 @@ def resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
 
     def make(hook):
         wh = Warehouse(spark, root, hook)
-        return Backfill(lay.files, lay.lines, lay.runs, wh, plan="batch")
+        return Backfill(lay.files, lay.lines, lay.runs, wh)
 
     run_with_stops(make, [StopAt(3, "during"), StopAt(1, "after"), StopAt(6, "before")])
     return Warehouse(spark, root).row_counts(LAYER_NAMES[1:], lay.periods)
@@ -388,5 +386,5 @@ def delivery_timeliness(spark: SparkSession, base: str) -> DataFrame:
 def amount_corrections(spark: SparkSession, base: str) -> DataFrame:
     """Records whose amount a re-delivery corrected, with old and new amounts."""
     lay = _feed(spark, base)
-    recs = landing.records(lay.lines, lay.catalog, files=lay.files)
+    recs = landing.records(lay.lines, lay.catalog)
     return audits.amount_corrections(recs)

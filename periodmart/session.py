@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and tables in it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small sides (one row per landing file, per period or per run) are broadcast
-# only while their row count stays under this bound; past it the join falls
-# back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -40,28 +34,9 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over all cores when the scan yields fewer
-    splits than the session has cores (e.g. one large Parquet row group).
-
-    Only small inputs have so few splits, so the added shuffle is cheap; a
-    large input already has many more splits than cores and is returned
-    unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def broadcast_if_small(
-    small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
-) -> DataFrame:
-    """Mark ``small`` for broadcast when its row count is within ``max_rows``.
-
-    The count runs on ``bound`` (a table with at least as many rows, e.g. the
-    file list a per-file catalog was built from) or else on ``small`` itself;
-    either is a small control table, so the check is cheap.  Beyond the
-    bound the side is returned unmarked and Spark plans a shuffle join.
-    """
-    n = (bound if bound is not None else small).limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+def as_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the work root and read back.  Spark then knows its
+    size, and broadcasts it to a join only where it is small enough."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

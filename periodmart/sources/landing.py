@@ -10,9 +10,9 @@ trailing fields are NULL and extra fields are ignored.
 
 Files of one delivery may order, spell or omit header fields differently, so
 each file is mapped through its own header: a small per-file catalog (one row
-per file with the position of every canonical field) is broadcast to the
-line scan, and each record picks its fields by position.  Nothing is
-shuffled and no row leaves the JVM.
+per file with the position of every canonical field) is joined to
+the lines, and each record picks its fields by position.  No row leaves the
+JVM, and while the catalog is small enough to broadcast nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.functions.columns import SEPARATOR, canonical_name, header_name
-from periodmart.session import broadcast_if_small, spread_if_few_splits
+from periodmart.session import as_table
 from periodmart.spec import CANCELLATIONS, PERIOD, RECORD_HASH, TAX_ID_SOURCE, FeedSpec
 
 TAB = "\t"
@@ -101,23 +101,20 @@ def records(
     catalog: DataFrame,
     spec: FeedSpec = CANCELLATIONS,
     keep: tuple[str, ...] = (),
-    files: DataFrame | None = None,
 ) -> DataFrame:
     """Records of the files in ``catalog`` (which may be any subset of files,
     e.g. one delivery), each read by its own header.
 
-    The catalog (one row per file, a few hundred bytes each) is broadcast
-    to the line scan when its row count is within bounds; ``files``, when
-    given, is a cheap upper bound on that count (the file list the catalog
-    was built from), so the check does not recompute the catalog.
+    The catalog (one row per file, a few hundred bytes each) is stored
+    first, so Spark knows its size and chooses the join to the lines by it.
 
     Output: ``file_id, line_no, path, period, delivery`` plus ``keep`` columns
     of the catalog, the canonical fields (NULL when the file lacks them),
     ``_record_hash`` (SHA-256 of the file's own fields in header order, NULL
     as ``''``, joined by ``||``) and ``_tax_id_source``.
     """
-    cat = broadcast_if_small(catalog, bound=files)
-    data = spread_if_few_splits(lines.where((F.col("line_no") > 1) & (F.col("line") != ""))).select(
+    cat = as_table(catalog, "catalog")
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_id", "line_no", blank_quoted_fields(F.col("line")).alias("_clean")
     )
     joined = data.join(cat, "file_id")
@@ -144,7 +141,7 @@ def records(
 
 def landing_scan(files: DataFrame, lines: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """Every record of every landing file of every delivery, with lineage."""
-    recs = records(lines, file_catalog(files, lines, spec), spec, files=files)
+    recs = records(lines, file_catalog(files, lines, spec), spec)
     return recs.select(
         "path",
         "line_no",

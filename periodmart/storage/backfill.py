@@ -6,27 +6,16 @@ snapshot, current, curated and Gold tables; no other period changes.  An
 empty delivery empties its period everywhere but history.
 
 ``Backfill`` applies every run of ``load_runs`` that the ledger does not yet
-list as finished, in ``run_id`` order, and records them as finished only
-after all their writes are done.  Every write replaces whole partitions, so
-running a stopped backfill again with the same arguments resumes at the first
-unfinished run and ends with the same tables as an uninterrupted one.
-
-Two plans give the same stored tables:
-
-* ``"strict"`` applies one run at a time through all layers, as the monthly
-  operation does (nine writes per run);
-* ``"batch"`` (the default for backfills) writes the history of all pending
-  runs in one job and then rebuilds each touched period once, from the last
-  of its pending runs: a period's layers only ever hold its latest run, so
-  the layer writes of runs that a later run of the same period replaces are
-  skipped.  Every layer is one Spark job for all periods.
+list as finished, one at a time in ``run_id`` order, and records each when its
+writes are done.  A stopped backfill resumes at the run it stopped in; that
+run's writes replace whole partitions, and those of finished runs are never
+touched again.  A run reads only the lines of its own files.  A run whose
+files have invalid headers is rejected before any write; the others go on.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodmart.functions.columns import phone, trim_spaces
@@ -51,91 +40,76 @@ class Backfill:
         runs: DataFrame,
         warehouse: Warehouse,
         spec: FeedSpec = CANCELLATIONS,
-        plan: str = "batch",
     ):
-        if plan not in ("batch", "strict"):
-            raise ValueError("plan must be 'batch' or 'strict'")
         self.files = files
         self.lines = lines
         self.runs = runs
         self.wh = warehouse
         self.spec = spec
-        self.plan = plan
-        self.catalog = landing.file_catalog(files, lines, spec)
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.wh.spark
 
-    def pending(self) -> list[tuple[int, str, int]]:
-        """Runs not yet finished, as (run_id, period, delivery) in run order.
-        ``load_runs`` is a small control table, so it is read on the driver."""
+    def pending(self) -> list[int]:
+        """Runs not yet finished, in run order.  ``load_runs`` is a small
+        control table, so it is read on the driver."""
         done = self.wh.finished_runs()
-        rows = self.runs.select("run_id", "period", "delivery").orderBy("run_id").collect()
-        return [(int(r[0]), str(r[1]), int(r[2])) for r in rows if int(r[0]) not in done]
+        return [int(r[0]) for r in self.runs.select("run_id").orderBy("run_id").collect() if int(r[0]) not in done]
 
     def run(self) -> int:
-        """Apply every pending run; returns how many were applied."""
-        todo = self.pending()
-        if not todo:
-            return 0
-        if self.plan == "strict":
-            for r in todo:
-                self._apply([r])
-        else:
-            self._apply(todo)
+        """Apply every pending run; returns how many were applied.  Raises a
+        HeaderError that names all rejected files once the others are in."""
+        todo, bad = self.pending(), []
+        for run_id in todo:
+            try:
+                self._apply(run_id)
+            except HeaderError as error:
+                bad.append(str(error))
+        if bad:
+            raise HeaderError("; ".join(bad))
         return len(todo)
 
     # ------------------------------------------------------------------
 
-    def _check_headers(self, batch_runs: DataFrame) -> None:
-        files = landing.run_files(self.catalog, batch_runs)
-        bad = header_check(files, self.spec).where(~F.col("ok")).select("path").limit(20).collect()
+    def _run_catalog(self, run: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Header layouts of the run's files, and the lines in their range of
+        ids, which the scan skips to by its statistics."""
+        files = self.files.join(run.select("period", "delivery"), ["period", "delivery"], "left_semi")
+        low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
+        lines = self.lines.where(F.col("file_id").between(low, high)) if low is not None else self.lines.limit(0)
+        catalog = landing.file_catalog(files, lines, self.spec)
+        return landing.run_files(catalog, run), lines
+
+    def _apply(self, run_id: int) -> None:
+        run = self.runs.where(F.col("run_id") == run_id)
+        period = str(run.select("period").first()[0])
+        catalog, lines = self._run_catalog(run)
+        bad = header_check(catalog, self.spec).where(~F.col("ok")).select("path").collect()
         if bad:
-            raise HeaderError("landing files with invalid headers: " + ", ".join(r[0] for r in bad))
-
-    def _apply(self, batch: list[tuple[int, str, int]]) -> None:
-        ids = [r[0] for r in batch]
-        batch_runs = self.runs.where(F.col("run_id").isin(ids))
-        self._check_headers(batch_runs)
-
-        # 1. History: every run of the batch, one copy each.
-        recs = landing.records(
-            self.lines,
-            landing.run_files(self.catalog, batch_runs),
-            self.spec,
-            keep=("run_id", "run_ts"),
-            files=landing.run_files(self.files, batch_runs),
-        )
-        self.wh.replace_history(bronze.stamp(recs, self.spec))
+            raise HeaderError(f"run {run_id}, landing files with invalid headers: " + ", ".join(r[0] for r in bad))
 
-        # 2. Each touched period's last run in the batch becomes its state.
-        last: dict[str, int] = {}
-        for run_id, period, _ in batch:
-            last[period] = run_id
-        periods = sorted(last)
+        records = landing.records(lines, catalog, self.spec, keep=("run_id", "run_ts"))
+        stamped = bronze.stamp(records, self.spec)
+        self.wh.replace_history(stamped)
         history = self.wh.read("history")
-        pick: Column = reduce(
-            lambda a, b: a | b,
-            [(F.col(PERIOD) == p) & (F.col(RUN_ID) == last[p]) for p in periods],
+        snapshot = stamped.limit(0) if history is None else history.where(
+            (F.col(PERIOD) == period) & (F.col(RUN_ID) == run_id)
         )
-        snapshot = history.where(pick)
         stats = self._stats(snapshot)
-        self._replace("snapshot", snapshot, periods, stats, "rows")
+        if not stats:
+            self.wh.empty_run(stamped, period, run_id)
+        self._replace("snapshot", snapshot, [period], stats, "rows")
 
-        current = bronze.current(self.wh.read("snapshot", periods), self.spec)
-        self._replace("current", current, periods, stats, "rows")
+        current = bronze.current(self.wh.read("snapshot", [period]), self.spec)
+        self._replace("current", current, [period], stats, "rows")
 
-        curated = cleanse.curate(self.wh.read("current", periods), self.spec)
-        self._replace("curated", curated, periods, stats, "rows")
+        curated = cleanse.curate(self.wh.read("current", [period]), self.spec)
+        self._replace("curated", curated, [period], stats, "rows")
 
-        tables = star.star(self.wh.read("curated", periods), self.spec)
+        tables = star.star(self.wh.read("curated", [period]), self.spec)
         self.wh.replace_many({name: tables[name] for name in STAR})
         need = {"dim_date": "dated", "dim_customer": "phoned"}
         for name in STAR:
-            self._empty(name, tables[name], periods, stats, need.get(name, "rows"))
+            self._empty(name, tables[name], [period], stats, need.get(name, "rows"))
 
-        self.wh.record_finished(ids)
+        self.wh.record_finished([run_id])
 
     def _stats(self, snapshot: DataFrame) -> dict[str, dict[str, int]]:
         """Per touched period: records, records with a valid date and records

@@ -130,13 +130,20 @@ class Warehouse:
         run that is loaded again after a stop still leaves one copy."""
         self.replace_partitions("history", df, by=(PERIOD, RUN_ID))
 
+    def empty_run(self, like: DataFrame, period: str, run_id: int) -> None:
+        """Record in history that a run loaded no rows."""
+        target = f"{self.path('history')}/{PERIOD}={period}/{RUN_ID}={run_id}"
+        self._write("history", like.drop(PERIOD, RUN_ID).limit(0), lambda d: d.write.mode("overwrite").parquet(target))
+
     # ----------------------------------------------------------- ledger
 
     def finished_runs(self) -> set[int]:
         """Run ids recorded as finished (a small control table)."""
         try:
             df = self.spark.read.parquet(f"{self.root}/{LEDGER}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return set()
         return {int(r[0]) for r in df.select("run_id").distinct().collect()}
 
@@ -149,6 +156,21 @@ class Warehouse:
         )
         rows.write.mode("append").parquet(f"{self.root}/{LEDGER}")
 
+    def loaded_files(self) -> DataFrame | None:
+        """Files of the feed tables that were loaded; None for a new warehouse."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/control/loaded_files")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def record_files(self, files: DataFrame) -> None:
+        rows = files.collect()
+        if rows:
+            table = self.spark.createDataFrame(rows, files.schema)
+            table.coalesce(1).write.mode("append").parquet(f"{self.root}/control/loaded_files")
+
     # ---------------------------------------------------------- reports
 
     def row_counts(self, layers: Iterable[str], periods: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def feed(spark: SparkSession, files: list[dict], runs: list[tuple]) -> tuple[Dat
         for rid, period, delivery in runs
     ]
     return (
-        spark.createDataFrame(frows, FILE_SCHEMA),
-        spark.createDataFrame(lrows, LINE_SCHEMA),
-        spark.createDataFrame(rrows, RUN_SCHEMA),
+        spark.createDataFrame(frows, FILE_SCHEMA).coalesce(1),
+        spark.createDataFrame(lrows, LINE_SCHEMA).coalesce(1),
+        spark.createDataFrame(rrows, RUN_SCHEMA).coalesce(1),
     )
 
 

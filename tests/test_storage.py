@@ -1,5 +1,5 @@
 """Stored layers: reload sequences, empty re-deliveries, header rejection,
-and the batch, strict and resumed backfills giving identical tables.  Small
+and stopped backfills that end like uninterrupted ones.  Small
 feeds here are made up for the tests (``tests/feeds.py``)."""
 
 from __future__ import annotations
@@ -7,10 +7,11 @@ from __future__ import annotations
 import pytest
 
 from periodmart.plans.layers import Layers
+from periodmart.plans.stored import stored_layers
 from periodmart.session import fresh_folder
 from periodmart.sources import landing
 from periodmart.storage.backfill import Backfill, HeaderError
-from periodmart.storage.drills import StopAt, run_with_stops
+from periodmart.storage.drills import BackfillStopped, StopAt, run_with_stops
 from periodmart.storage.warehouse import LAYERS, Warehouse
 from tests.feeds import GOLDEN_HEADER, GOLDEN_ROWS, feed
 
@@ -22,6 +23,11 @@ def _counts(wh: Warehouse, layer: str) -> dict[str, int]:
     return {} if df is None else {r[0]: r[1] for r in df.groupBy("_period").count().collect()}
 
 
+def _history_files(wh: Warehouse, run_ids: tuple[int, ...]) -> set[str]:
+    marks = [f"/_run_id={r}/" for r in run_ids]
+    return {f for f in wh.read("history").inputFiles() if any(m in f for m in marks)}
+
+
 def _files():
     april = [GOLDEN_HEADER, *[r.replace("/03/2025", "/04/2025") for r in GOLDEN_ROWS[:6]]]
     return [
@@ -31,11 +37,10 @@ def _files():
     ]
 
 
-@pytest.mark.parametrize("plan", ["batch", "strict"])
-def test_reload_keeps_both_periods_once(spark, plan):
+def test_reload_keeps_both_periods_once(spark):
     files, lines, runs = feed(spark, _files(), [(1, "2025-03", 1), (2, "2025-04", 1), (3, "2025-03", 1)])
     wh = Warehouse(spark, fresh_folder(spark, "wh"))
-    Backfill(files, lines, runs, wh, plan=plan).run()
+    Backfill(files, lines, runs, wh).run()
     hist = wh.read("history")
     assert {r[0]: r[1] for r in hist.groupBy("_run_id").count().collect()} == {1: 12, 2: 6, 3: 12}
     assert _counts(wh, "snapshot") == {"2025-03": 12, "2025-04": 6}
@@ -43,11 +48,10 @@ def test_reload_keeps_both_periods_once(spark, plan):
     assert _counts(wh, "fact") == {"2025-03": 8, "2025-04": 3}
 
 
-@pytest.mark.parametrize("plan", ["batch", "strict"])
-def test_empty_redelivery_empties_period_but_history(spark, plan):
+def test_empty_redelivery_empties_period_but_history(spark):
     files, lines, runs = feed(spark, _files(), [(1, "2025-03", 1), (2, "2025-04", 1), (3, "2025-03", 2)])
     wh = Warehouse(spark, fresh_folder(spark, "wh"))
-    Backfill(files, lines, runs, wh, plan=plan).run()
+    Backfill(files, lines, runs, wh).run()
     assert _counts(wh, "history") == {"2025-03": 12, "2025-04": 6}
     for layer in CORE:
         assert _counts(wh, layer).get("2025-03", 0) == 0, layer
@@ -83,15 +87,13 @@ def _table(wh: Warehouse, layer: str):
 
 
 @pytest.fixture(scope="module")
-def sf_batch(spark, small):
-    lay = Layers.read(spark, small)
-    wh = Warehouse(spark, fresh_folder(spark, "wh"))
-    Backfill(lay.files, lay.lines, lay.runs, wh, plan="batch").run()
-    return lay, wh
+def sf_stored(spark, small):
+    stored = stored_layers(spark, small)
+    return stored.feed, stored.wh
 
 
-def test_batch_equals_declared_layers(sf_batch):
-    lay, wh = sf_batch
+def test_stored_layers_equal_declared_ones(sf_stored):
+    lay, wh = sf_stored
     stored = wh.read("curated").select(*lay.curated.columns)
     assert stored.exceptAll(lay.curated).count() == 0 and lay.curated.exceptAll(stored).count() == 0
     fact = wh.read("fact").select(*lay.fact.columns)
@@ -106,16 +108,53 @@ def first_runs(spark, small):
     lay = Layers.read(spark, small)
     runs = lay.runs.where("run_id <= 12")
     wh = Warehouse(spark, fresh_folder(spark, "wh"))
-    Backfill(lay.files, lay.lines, runs, wh, plan="batch").run()
+    Backfill(lay.files, lay.lines, runs, wh).run()
     return lay, runs, wh
 
 
-def test_strict_equals_batch(spark, first_runs):
-    lay, runs, batch = first_runs
+def test_stop_in_third_run_resumes_there(spark):
+    files, lines, runs = feed(spark, _files(), [(1, "2025-03", 1), (2, "2025-04", 1), (3, "2025-03", 1)])
+    root = fresh_folder(spark, "wh")
+    per_run = 9
+    with pytest.raises(BackfillStopped):
+        Backfill(files, lines, runs, Warehouse(spark, root, StopAt(2 * per_run + 3))).run()
+    wh = Warehouse(spark, root)
+    assert wh.finished_runs() == {1, 2}
+    earlier = _history_files(wh, (1, 2))
+    assert Backfill(files, lines, runs, wh).run() == 1
+    assert _history_files(wh, (1, 2)) == earlier
+
+
+def test_empty_first_run_loads(spark):
+    files, lines, runs = feed(spark, _files(), [(1, "2025-03", 2), (2, "2025-04", 1)])
     wh = Warehouse(spark, fresh_folder(spark, "wh"))
-    Backfill(lay.files, lay.lines, runs, wh, plan="strict").run()
-    for layer in LAYERS:
-        assert _table(wh, layer) == _table(batch, layer), layer
+    Backfill(files, lines, runs, wh).run()
+    assert _counts(wh, "history") == _counts(wh, "snapshot") == {"2025-04": 6}
+
+
+def test_bad_header_rejects_only_its_run(spark):
+    bad = {"id": 9, "period": "2025-05", "delivery": 1, "lines": ["TELF_CLIENTE\tHORA\tCANAL", "1\t10:00\tWeb"]}
+    files, lines, runs = feed(spark, [*_files(), bad], [(1, "2025-05", 1), (2, "2025-04", 1)])
+    wh = Warehouse(spark, fresh_folder(spark, "wh"))
+    with pytest.raises(HeaderError, match="file_9.tsv"):
+        Backfill(files, lines, runs, wh).run()
+    assert wh.finished_runs() == {2}
+    assert _counts(wh, "fact") == {"2025-04": 3}
+
+
+def test_changed_feed_is_loaded_again(spark):
+    base = fresh_folder(spark, "feed")
+
+    def store(files):
+        for name, df in zip(("feed_files", "feed_lines", "load_runs"), feed(spark, files, [(1, files[0]["period"], 1)]), strict=True):
+            df.write.mode("overwrite").parquet(f"{base}/{name}.parquet")
+
+    store(_files()[:1])
+    assert stored_layers(spark, base).snapshot.count() == 12
+    wh = stored_layers(spark, base).wh
+    assert wh.writes == 0
+    store([{**_files()[0], "lines": [GOLDEN_HEADER, *GOLDEN_ROWS[:5]]}])
+    assert stored_layers(spark, base).snapshot.count() == 5
 
 
 def test_stopped_and_resumed_equals_uninterrupted(spark, first_runs):
@@ -123,7 +162,7 @@ def test_stopped_and_resumed_equals_uninterrupted(spark, first_runs):
     root = fresh_folder(spark, "wh")
 
     def make(hook):
-        return Backfill(lay.files, lay.lines, runs, Warehouse(spark, root, hook), plan="strict")
+        return Backfill(lay.files, lay.lines, runs, Warehouse(spark, root, hook))
 
     stops = [StopAt(2, "during"), StopAt(7, "after"), StopAt(4, "before"), StopAt(30, "during")]
     assert run_with_stops(make, stops) == len(stops)
