@@ -62,6 +62,20 @@ def content_key(spec: FeedSpec = CANCELLATIONS) -> Column:
     return F.sha2(F.concat_ws(TAB, *parts), 256)
 
 
+def with_replaced(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``value`` of each key in a delivery (``current``) beside that in the
+    delivery it replaces (``previous``); NULL where a delivery lacks the key.
+
+    Each row counts once for its own delivery and once for the next, so the
+    deliveries are read once and meet in one grouping."""
+    roles = F.explode(F.array(F.lit(0), F.lit(1))).alias("later")
+    both = rows.select("period", "delivery", *keys, value, roles)
+    return both.groupBy("period", (F.col("delivery") + F.col("later")).alias("delivery"), *keys).agg(
+        F.max(F.when(F.col("later") == 0, F.col(value))).alias("current"),
+        F.max(F.when(F.col("later") == 1, F.col(value))).alias("previous"),
+    )
+
+
 def delivery_diff(files: DataFrame, recs: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """Each re-delivery against the delivery it replaces, as multisets of
     records: kept, added and removed.
@@ -70,17 +84,8 @@ def delivery_diff(files: DataFrame, recs: DataFrame, spec: FeedSpec = CANCELLATI
     counts = recs.groupBy("period", "delivery", content_key(spec).alias("content")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    cur = counts.where(F.col("delivery") > 1).select(
-        "period", "delivery", "content", F.col("n").alias("n_cur")
-    )
-    prev = counts.select(
-        "period", (F.col("delivery") + 1).alias("delivery"), "content", F.col("n").alias("n_prev")
-    )
-    both = cur.join(prev, ["period", "delivery", "content"], "full_outer").select(
-        "period",
-        "delivery",
-        F.coalesce("n_cur", F.lit(0)).alias("c"),
-        F.coalesce("n_prev", F.lit(0)).alias("p"),
+    both = with_replaced(counts, ["content"], "n").select(
+        "period", "delivery", F.coalesce("current", F.lit(0)).alias("c"), F.coalesce("previous", F.lit(0)).alias("p")
     )
     both = both.withColumn("k", F.least("c", "p"))
     diff = both.groupBy("period", "delivery").agg(
@@ -245,30 +250,20 @@ IDENTITY = ("TELF_CLIENTE", "FECHA", "HORA", "CLIENTE")
 
 def amount_corrections(recs: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """Records whose total amount changed between a delivery and the one it
-    replaces, matched on phone, date, time and customer as written.
+    replaces, matched on phone, date, time and customer as written.  Amounts are compared as
+    numbers, so another spelling of the same amount is no correction.
     Identities that repeat within either delivery are ambiguous and left
     out; ``recs`` are landing records of all deliveries."""
     ident = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in IDENTITY]
     one = (
-        recs.select("period", "delivery", *ident, F.col("MONTO_TOTAL").alias("amount_text"))
+        recs.select("period", "delivery", *ident, money(F.col("MONTO_TOTAL"), spec.money_scale).alias("amount"))
         .groupBy("period", "delivery", *IDENTITY)
-        .agg(F.count(F.lit(1)).alias("n"), F.first("amount_text").alias("amount_text"))
+        .agg(F.count(F.lit(1)).alias("n"), F.struct(F.first("amount").alias("amount")).alias("found"))
         .where(F.col("n") == 1)
-        .drop("n")
-    )
-    cur = one.where(F.col("delivery") > 1)
-    prev = one.select(
-        "period",
-        (F.col("delivery") + 1).alias("delivery"),
-        *IDENTITY,
-        F.col("amount_text").alias("previous_text"),
-    )
-    both = cur.join(prev, ["period", "delivery", *IDENTITY]).where(
-        ~F.col("amount_text").eqNullSafe(F.col("previous_text"))
     )
-    old = money(F.col("previous_text"), spec.money_scale)
-    new = money(F.col("amount_text"), spec.money_scale)
-    return both.select(
+    both = with_replaced(one, list(IDENTITY), "found").where("current IS NOT NULL AND previous IS NOT NULL")
+    old, new = F.col("previous.amount"), F.col("current.amount")
+    return both.where(~new.eqNullSafe(old)).select(
         F.col("period").alias("_period"),
         "delivery",
         (F.col("delivery") - 1).alias("previous"),

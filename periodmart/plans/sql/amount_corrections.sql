@@ -14,4 +14,4 @@ SELECT c.period AS _period, c.delivery, c.delivery - 1 AS previous,
 FROM typed_one c JOIN typed_one p
   ON p.period = c.period AND p.delivery = c.delivery - 1 AND p.TELF_CLIENTE = c.TELF_CLIENTE
  AND p.FECHA = c.FECHA AND p.HORA = c.HORA AND p.CLIENTE = c.CLIENTE
-WHERE c.amount_text IS DISTINCT FROM p.amount_text
+WHERE c.amount IS DISTINCT FROM p.amount

@@ -19,12 +19,13 @@ import warnings
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from periodmart.operators import bronze, cleanse
 from periodmart.operators.star import DIM_COLUMNS, fact_columns
 from periodmart.plans.layers import Layers
 from periodmart.session import work_root
-from periodmart.spec import CANCELLATIONS, FeedSpec
+from periodmart.spec import CANCELLATIONS, PERIOD, FeedSpec
 from periodmart.storage.backfill import Backfill, HeaderError
 from periodmart.storage.warehouse import Warehouse
 
@@ -33,10 +34,12 @@ _LOCKS_GUARD = threading.Lock()
 
 
 class StoredLayers:
-    """Layers read from a warehouse that has applied every load run."""
+    """Layers read from a warehouse that has applied every load run: of all
+    periods, or only those of ``period``."""
 
-    def __init__(self, feed: Layers, warehouse: Warehouse):
+    def __init__(self, feed: Layers, warehouse: Warehouse, period: str | None = None):
         self.feed = feed
+        self.period = period
         self.wh = warehouse
         self.spec: FeedSpec = feed.spec
 
@@ -45,10 +48,14 @@ class StoredLayers:
     runs = property(lambda self: self.feed.runs)
     catalog = property(lambda self: self.feed.catalog)
     last_runs = property(lambda self: self.feed.last_runs)
-    periods = property(lambda self: self.feed.periods)
+
+    @property
+    def periods(self) -> DataFrame:
+        found = self.feed.periods
+        return found if self.period is None else found.where(F.col(PERIOD) == self.period)
 
     def _read(self, layer: str) -> DataFrame:
-        df = self.wh.read(layer)
+        df = self.wh.read(layer, None if self.period is None else [self.period])
         if df is None:
             raise ValueError(f"layer {layer} has never been written")
         return df
@@ -126,7 +133,9 @@ def _current_warehouse(spark: SparkSession, root: str, feed: Layers) -> Warehous
             return wh
 
 
-def stored_layers(spark: SparkSession, base: str, spec: FeedSpec = CANCELLATIONS) -> StoredLayers:
+def stored_layers(
+    spark: SparkSession, base: str, spec: FeedSpec = CANCELLATIONS, period: str | None = None
+) -> StoredLayers:
     """Bring the feed's warehouse up to date with ``load_runs`` and return
     its stored layers.  Concurrent callers for one feed wait for one
     backfill instead of racing."""
@@ -140,7 +149,7 @@ def stored_layers(spark: SparkSession, base: str, spec: FeedSpec = CANCELLATIONS
             Backfill(feed.files, feed.lines, feed.runs, wh, spec).run()
         except HeaderError as error:
             warnings.warn(f"load runs rejected: {error}", stacklevel=2)
-    return StoredLayers(feed, wh)
+    return StoredLayers(feed, wh, period)
 
 
 def bronze_view(layers: Layers | StoredLayers) -> DataFrame:

@@ -5,7 +5,8 @@ Each function takes a ``SparkSession`` and the folder with ``feed_files``,
 Layer and report jobs describe the state after every load run has been
 applied (each period holds its last run) as one Spark plan; jobs whose point
 is storage (history, snapshot, backfill, resume) write the layers and report
-what is stored.
+what is stored.  Layer and report jobs with a ``period`` argument read only
+that period's partitions when it is given.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ def _feed(spark: SparkSession, base: str) -> Layers:
     return Layers.read(spark, base)
 
 
-def _layers(spark: SparkSession, base: str) -> StoredLayers:
+def _layers(spark: SparkSession, base: str, period: str | None = None) -> StoredLayers:
     """The stored layers, after applying any pending load runs."""
-    return stored_layers(spark, base)
+    return stored_layers(spark, base, period=period)
 
 
 # ----------------------------------------------------------- landing
@@ -74,19 +75,19 @@ def delivery_diff(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ layers
 
 
-def ingest_period(spark: SparkSession, base: str) -> DataFrame:
+def ingest_period(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
     """Bronze current rows of every period's last run."""
-    return bronze_view(_layers(spark, base))
+    return bronze_view(_layers(spark, base, period))
 
 
-def curate_period(spark: SparkSession, base: str) -> DataFrame:
+def curate_period(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
     """Silver curated rows of every period."""
-    return _layers(spark, base).curated
+    return _layers(spark, base, period).curated
 
 
-def model_period(spark: SparkSession, base: str) -> DataFrame:
+def model_period(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
     """Gold event facts of every period."""
-    return _layers(spark, base).fact.select(*fact_columns(CANCELLATIONS))
+    return _layers(spark, base, period).fact.select(*fact_columns(CANCELLATIONS))
 
 
 def dim_date(spark: SparkSession, base: str) -> DataFrame:
@@ -108,42 +109,42 @@ def dim_channel(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------- reports
 
 
-def period_profile(spark: SparkSession, base: str) -> DataFrame:
-    return reports.period_profile(_layers(spark, base).curated)
+def period_profile(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    return reports.period_profile(_layers(spark, base, period).curated)
 
 
-def top_customers(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_customers(_layers(spark, base).curated)
+def top_customers(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    return reports.top_customers(_layers(spark, base, period).curated)
 
 
-def daily_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_totals(_layers(spark, base).fact)
+def daily_totals(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    return reports.daily_totals(_layers(spark, base, period).fact)
 
 
-def channel_totals(spark: SparkSession, base: str) -> DataFrame:
-    lay = _layers(spark, base)
+def channel_totals(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    lay = _layers(spark, base, period)
     return reports.channel_totals(lay.fact, lay.dim("dim_channel"))
 
 
-def top_entities(spark: SparkSession, base: str) -> DataFrame:
-    lay = _layers(spark, base)
+def top_entities(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    lay = _layers(spark, base, period)
     return reports.top_entities(lay.fact, lay.dim("dim_entity"))
 
 
-def period_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return reports.period_kpis(_layers(spark, base).fact)
+def period_kpis(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    return reports.period_kpis(_layers(spark, base, period).fact)
 
 
-def key_quality(spark: SparkSession, base: str) -> DataFrame:
-    return reports.key_quality(_layers(spark, base).curated)
+def key_quality(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    return reports.key_quality(_layers(spark, base, period).curated)
 
 
-def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
-    return reports.duplicate_keys(_layers(spark, base).typed)
+def duplicate_keys(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    return reports.duplicate_keys(_layers(spark, base, period).typed)
 
 
-def reconcile_layers(spark: SparkSession, base: str) -> DataFrame:
-    lay = _layers(spark, base)
+def reconcile_layers(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
+    lay = _layers(spark, base, period)
     return reports.reconcile_layers(lay.periods, lay.curated, lay.fact)
 
 

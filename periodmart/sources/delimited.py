@@ -1,18 +1,18 @@
 """Reading landing TSV files directly with Spark's CSV source.
 
-For a landing folder whose files share one header layout (one period's
-delivery, say), Spark's CSV reader is the simplest scan: header row, TAB
-separator, every column a string.  Header names are normalized like the
-line-table reader's, fields the files lack become NULL, and the result has
-the same columns as ``sources.landing.records`` so it feeds the same Bronze
-stamping.  ``enforceSchema`` is off, so files with a different header order
-fail the read instead of being silently misaligned; folders that mix layouts
-belong in the line table, which reads every file by its own header.
+Files are grouped by their header line, and each group is read with the CSV
+source: header row, TAB separator, every column a string.  Header names are
+normalized like the line-table reader's, fields the files lack become NULL,
+and the result has the same columns as ``sources.landing.records``, so it
+feeds the same Bronze stamping.  ``enforceSchema`` is off, so a file whose
+header differs from its group's fails the read instead of being misaligned.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,42 @@ def period_folder(root: str, source: str, period: str) -> str:
     return f"{root.rstrip('/')}/{source}/{year}/{month}"
 
 
+def header_layouts(spark: SparkSession, folder: str) -> list[tuple[list[str], list[str]]]:
+    """The canonical header names that occur in a folder, each with the paths
+    of its files.  The driver sees one header and path per file, no records."""
+    place = F.struct(F.monotonically_increasing_id().alias("at"), F.col("value"))
+    heads = (
+        spark.read.text(folder)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(F.col("_metadata.file_path").alias("path"), place.alias("line"))
+        .groupBy("path")
+        .agg(F.min("line").alias("line"))
+    )
+    found: dict[str, list[str]] = {}
+    for path, line in heads.select("path", "line.value").orderBy("path").collect():
+        found.setdefault(line, []).append(unquote(path))
+    if not found:
+        raise FileNotFoundError(f"no landing file with a header in {folder}")
+    return [([canonical(name) for name in line.split("\t")], paths) for line, paths in found.items()]
+
+
+def valid_header(names: list[str], spec: FeedSpec = CANCELLATIONS) -> bool:
+    """Whether all required fields are there and no two names collide."""
+    return set(spec.required) <= set(names) and len(set(names)) == len(names)
+
+
+def read_layouts(
+    spark: SparkSession, layouts: list[tuple[list[str], list[str]]], spec: FeedSpec = CANCELLATIONS
+) -> DataFrame:
+    """Records of all files in ``header_layouts``."""
+    return reduce(DataFrame.unionByName, [read_delimited(spark, paths, spec) for _, paths in layouts])
+
+
 def read_landing_period(
     spark: SparkSession, root: str, source: str, period: str, spec: FeedSpec = CANCELLATIONS
 ) -> DataFrame:
     """Records of every TSV file in one period's landing folder."""
-    return read_delimited(spark, period_folder(root, source, period), spec)
+    return read_layouts(spark, header_layouts(spark, period_folder(root, source, period)), spec)
 
 
 def read_delimited(

@@ -11,10 +11,14 @@ writes are done.  A stopped backfill resumes at the run it stopped in; that
 run's writes replace whole partitions, and those of finished runs are never
 touched again.  A run reads only the lines of its own files.  A run whose
 files have invalid headers is rejected before any write; the others go on.
+
+``load_folder`` applies one load straight from a folder of TSV files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from periodmart.functions.columns import phone, trim_spaces
 from periodmart.operators import bronze, cleanse, star
 from periodmart.plans.audits import header_check
 from periodmart.sources import landing
+from periodmart.sources.delimited import header_layouts, period_folder, read_layouts, valid_header
 from periodmart.spec import CANCELLATIONS, PERIOD, RUN_ID, FeedSpec
 from periodmart.storage.warehouse import STAR, Warehouse
 
@@ -86,52 +91,69 @@ class Backfill:
             raise HeaderError(f"run {run_id}, landing files with invalid headers: " + ", ".join(r[0] for r in bad))
 
         records = landing.records(lines, catalog, self.spec, keep=("run_id", "run_ts"))
-        stamped = bronze.stamp(records, self.spec)
-        self.wh.replace_history(stamped)
-        history = self.wh.read("history")
-        snapshot = stamped.limit(0) if history is None else history.where(
-            (F.col(PERIOD) == period) & (F.col(RUN_ID) == run_id)
-        )
-        stats = self._stats(snapshot)
-        if not stats:
-            self.wh.empty_run(stamped, period, run_id)
-        self._replace("snapshot", snapshot, [period], stats, "rows")
-
-        current = bronze.current(self.wh.read("snapshot", [period]), self.spec)
-        self._replace("current", current, [period], stats, "rows")
-
-        curated = cleanse.curate(self.wh.read("current", [period]), self.spec)
-        self._replace("curated", curated, [period], stats, "rows")
-
-        tables = star.star(self.wh.read("curated", [period]), self.spec)
-        self.wh.replace_many({name: tables[name] for name in STAR})
-        need = {"dim_date": "dated", "dim_customer": "phoned"}
-        for name in STAR:
-            self._empty(name, tables[name], [period], stats, need.get(name, "rows"))
-
-        self.wh.record_finished([run_id])
-
-    def _stats(self, snapshot: DataFrame) -> dict[str, dict[str, int]]:
-        """Per touched period: records, records with a valid date and records
-        with a phone; decides which partitions must be emptied explicitly
-        (dynamic overwrite leaves a period without new rows untouched)."""
-        p = phone(trim_spaces(self.spec.phone_field), self.spec)
-        rows = (
-            snapshot.groupBy(PERIOD)
-            .agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col("_event_date").isNotNull()).alias("dated"),
-                F.count_if(p.isNotNull() & (p != "")).alias("phoned"),
-            )
-            .collect()
-        )
-        return {r[PERIOD]: {"rows": r["rows"], "dated": r["dated"], "phoned": r["phoned"]} for r in rows}
-
-    def _replace(self, layer: str, df: DataFrame, periods: list[str], stats, need: str) -> None:
-        self.wh.replace_partitions(layer, df)
-        self._empty(layer, df, periods, stats, need)
-
-    def _empty(self, layer: str, df: DataFrame, periods: list[str], stats, need: str) -> None:
-        for p in periods:
-            if stats.get(p, {}).get(need, 0) == 0:
-                self.wh.empty_partition(layer, df, p)
+        store_load(self.wh, bronze.stamp(records, self.spec), period, run_id, self.spec)
+
+
+def load_folder(
+    wh: Warehouse, root: str, source: str, period: str, load_time: dt.datetime, spec: FeedSpec = CANCELLATIONS
+) -> int:
+    """Load the TSV files in ``<root>/<source>/YYYY/MM`` as one load run of
+    ``period``; returns the run's number, the next one in the warehouse's
+    ledger.  Files may differ in their headers.  Files that lack a required
+    field or have colliding names are rejected before any write."""
+    folder = period_folder(root, source, period)
+    layouts = header_layouts(wh.spark, folder)
+    bad = [path for names, paths in layouts if not valid_header(names, spec) for path in paths]
+    if bad:
+        raise HeaderError("landing files with invalid headers: " + ", ".join(sorted(bad)))
+    run_id = max(wh.finished_runs(), default=0) + 1
+    records = read_layouts(wh.spark, layouts, spec).select(
+        "*", F.lit(period).alias("period"), F.lit(run_id).cast("long").alias("run_id"), F.lit(load_time).alias("run_ts")
+    )
+    store_load(wh, bronze.stamp(records, spec), period, run_id, spec)
+    return run_id
+
+
+def store_load(wh: Warehouse, stamped: DataFrame, period: str, run_id: int, spec: FeedSpec = CANCELLATIONS) -> None:
+    """Append one load's Bronze rows to history, rebuild its period in all
+    other layers, and record the run as finished."""
+    wh.replace_history(stamped)
+    history = wh.read("history")
+    snapshot = stamped.limit(0) if history is None else history.where(
+        (F.col(PERIOD) == period) & (F.col(RUN_ID) == run_id)
+    )
+    rows, dated, phoned = _counts(snapshot, spec)
+    if not rows:
+        wh.empty_run(stamped, period, run_id)
+
+    def replace(layer: str, df: DataFrame) -> None:
+        wh.replace_partitions(layer, df)
+        if not rows:
+            wh.empty_partition(layer, df, period)
+
+    replace("snapshot", snapshot)
+    replace("current", bronze.current(wh.read("snapshot", [period]), spec))
+    replace("curated", cleanse.curate(wh.read("current", [period]), spec))
+
+    tables = star.star(wh.read("curated", [period]), spec)
+    wh.replace_many({name: tables[name] for name in STAR})
+    need = {"dim_date": dated, "dim_customer": phoned}
+    for name in STAR:
+        if not need.get(name, rows):
+            wh.empty_partition(name, tables[name], period)
+
+    wh.record_finished([run_id])
+
+
+def _counts(snapshot: DataFrame, spec: FeedSpec) -> tuple[int, int, int]:
+    """Records, records with a valid date and records with a phone; they tell
+    which partitions must be emptied explicitly (dynamic overwrite leaves a
+    period without new rows untouched)."""
+    p = phone(trim_spaces(spec.phone_field), spec)
+    return tuple(
+        snapshot.agg(
+            F.count(F.lit(1)),
+            F.count_if(F.col("_event_date").isNotNull()),
+            F.count_if(p.isNotNull() & (p != "")),
+        ).first()
+    )

@@ -1,12 +1,12 @@
 """Streaming jobs over arriving landing files, and what they have stored.
 
 * ``FileIngest``: an append-only Bronze table of every record of every
-  arrived file, partitioned by period and file.
+  arrived file, partitioned by period and batch.
 * ``CuratedLatest``: the curated layer kept current per period: the newest
   delivery (latest arrival time among its files) replaces the previous one.
 * ``LateArrivals``: counts of records whose event date lies before the first
   day of their file's period, per period and event date; partial counts are
-  kept per file, so no record is ever dropped for being late.
+  kept per batch, so no record is ever dropped for being late.
 
 Each job owns a state folder with its checkpoint and tables; ``run`` starts
 (or resumes) the stream, processes every arrived file and returns.
@@ -39,16 +39,19 @@ class _StreamJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
-    def run(self, files_per_batch: int = 4) -> None:
-        """Process every file that has arrived, resuming from the checkpoint."""
+    def run(self, files_per_batch: int | None = None) -> None:
+        """Process every file that has arrived, resuming from the checkpoint.
+        All of them form one batch unless ``files_per_batch`` is given."""
         q = start(self.spark, self.arrivals, self.table("_checkpoint"), self.process, files_per_batch)
         q.awaitTermination()
 
-    def _replace_by_file(self, name: str, df: DataFrame) -> None:
+    def _replace_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows; a replayed batch replaces its own."""
         (
-            df.write.mode("overwrite")
+            df.withColumn("_batch", F.lit(batch_id))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD, "_file_id")
+            .partitionBy(PERIOD, "_batch")
             .parquet(self.table(name))
         )
 
@@ -62,12 +65,16 @@ class FileIngest(_StreamJob):
     name = "bronze_stream"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._replace_by_file("bronze", batch_records(batch, self.spec))
+        self._replace_batch("bronze", batch_records(batch, self.spec), batch_id)
 
     def summary(self) -> DataFrame:
         """One row per stored file with records: rows and distinct
         fingerprints."""
         b = self._read("bronze")
+        if b is None:
+            return self.spark.createDataFrame(
+                [], "path string, _period string, delivery int, rows long, distinct_hashes long"
+            )
         return b.groupBy(F.col("_source_file").alias("path"), PERIOD, F.col("_delivery").alias("delivery")).agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct("_record_hash").alias("distinct_hashes")
         )
@@ -82,8 +89,8 @@ class LateArrivals(_StreamJob):
         recs = batch_records(batch, self.spec)
         first_day = F.to_date(F.concat(F.col(PERIOD), F.lit("-01")))
         late = recs.where(F.col("_event_date").isNotNull() & (F.col("_event_date") < first_day))
-        partial = late.groupBy(PERIOD, "_file_id", "_event_date").agg(F.count(F.lit(1)).alias("records"))
-        self._replace_by_file("late_counts", partial)
+        partial = late.groupBy(PERIOD, "_event_date").agg(F.count(F.lit(1)).alias("records"))
+        self._replace_batch("late_counts", partial, batch_id)
 
     def summary(self) -> DataFrame:
         """Late records per (period, event date) over all files so far."""
@@ -114,13 +121,15 @@ class CuratedLatest(_StreamJob):
             F.col("period").alias(PERIOD), F.col("file_id").alias("_file_id"), "path", "delivery", "delivered_ts"
         )
         # Every file seen, header-only ones included (a small control table).
-        self._replace_by_file("files", files)
-        self._replace_by_file("bronze", batch_records(batch, self.spec))
+        self._replace_batch("files", files, batch_id)
+        arrived = batch_records(batch, self.spec)
+        self._replace_batch("bronze", arrived, batch_id)
 
         touched = sorted(r[0] for r in files.select(PERIOD).distinct().collect())
         newest = F.broadcast(self._newest(touched))
+        stored = self._read("bronze")
         recs = (
-            self._read("bronze")
+            (arrived.limit(0) if stored is None else stored)
             .where(F.col(PERIOD).isin(touched))
             .join(newest, [PERIOD, "_delivery"])
             .withColumn(INGESTION_TS, F.col("_arrived"))

@@ -7,9 +7,8 @@ line and its data lines are always in the same micro-batch.
 
 The file source and its checkpoint decide which files form each batch; on a
 restart, an unfinished batch is replayed with the same files.  Every sink
-below replaces the partitions of the landing files in the batch (keyed by
-``file_id``), so a replayed batch overwrites its own output instead of
-adding to it: each file is stored exactly once across restarts.
+below keeps each batch in partitions of its own, so a replayed batch
+overwrites its own output instead of adding to it: each file is stored exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -51,16 +50,15 @@ def start(
     arrivals: str,
     checkpoint: str,
     process: Callable[[DataFrame, int], None],
-    files_per_batch: int = 4,
+    files_per_batch: int | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start a stream over the arrivals folder that hands each micro-batch
     to ``process`` and stops once every file present has been processed."""
-    stream = (
-        spark.readStream.schema(ARRIVAL_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(arrivals)
-    )
+    source = spark.readStream.schema(ARRIVAL_SCHEMA)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    stream = source.parquet(arrivals)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)

@@ -1,10 +1,10 @@
-"""Forecast and month-over-month change on made-up figures worked out by hand."""
+"""Forecast, changes and variants on made-up figures worked out by hand."""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from periodmart.plans import forecast, reports
+from periodmart.plans import audits, forecast, reports
 
 
 def test_events_without_channel_are_forecast(spark):
@@ -20,3 +20,19 @@ def test_change_below_a_half_is_rounded_down(spark):
     kpis = spark.createDataFrame(rows, "_period string, events long, amount_total decimal(28,2)")
     found = {r._period: (r.events_change_pct, r.amount_change_pct) for r in reports.period_kpi_change(kpis).collect()}
     assert found == {"2025-01": (None, None), "2025-02": (-12.3, 12.34), "2025-03": (100.0, -100.0)}
+
+
+def test_other_spelling_of_an_amount_is_no_correction(spark):
+    made = [(1, "a", "10,50"), (2, "a", "10.50"), (1, "b", "3"), (2, "b", "4"), (1, "c", None), (2, "c", "1"), (2, "d", "5"),
+            (1, "e", "1"), (1, "e", "2"), (2, "e", "3")]
+    rows = [("2025-03", delivery, who, "05/03/2025", "10:00", None, amount) for delivery, who, amount in made]
+    recs = spark.createDataFrame(rows, "period string, delivery int, TELF_CLIENTE string, FECHA string, HORA string, CLIENTE string, MONTO_TOTAL string")
+    found = {r.TELF_CLIENTE: (r.previous, r.previous_amount, r.amount, r.difference) for r in audits.amount_corrections(recs).collect()}
+    assert found == {"b": (1, Decimal(3), Decimal(4), Decimal(1)), "c": (1, None, Decimal(1), Decimal(1))}
+
+
+def test_channel_spellings_are_grouped(spark):
+    names = ["Web", "web ", "WEB", "Web", "Tienda  Norte", "tienda norte", "Kiosk", None, " "]
+    curated = spark.createDataFrame([("2025-03", n) for n in names] + [("2025-04", "Web")], "_period string, channel string")
+    found = sorted((r._period, r.spellings, r.rows) for r in reports.channel_variants(curated).collect())
+    assert found == [("2025-03", ["Tienda  Norte", "tienda norte"], 2), ("2025-03", ["WEB", "Web", "web "], 4)]

@@ -4,12 +4,17 @@ the made-up golden records of ``tests/feeds.py``."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from periodmart.plans.layers import Layers
 from periodmart.plans.stored import register_views
+from periodmart.session import fresh_folder
 from periodmart.sources import landing
 from periodmart.sources.delimited import period_folder, read_delimited, read_landing_period
+from periodmart.storage.backfill import Backfill, HeaderError, load_folder
+from periodmart.storage.warehouse import Warehouse
 from tests.feeds import GOLDEN_HEADER, GOLDEN_ROWS, feed, golden
 
 
@@ -47,6 +52,44 @@ def test_mixed_header_orders_fail(spark, tmp_path):
         read_delimited(spark, str(tmp_path)).collect()
 
 
+def _reordered(line: str) -> str:
+    return "\t".join(reversed(line.split("\t")))
+
+
+def test_folder_with_two_header_orders_goes_through_all_layers(spark, tmp_path):
+    first = [GOLDEN_HEADER, *GOLDEN_ROWS[:6]]
+    second = [_reordered(x) for x in [GOLDEN_HEADER, *GOLDEN_ROWS[6:]]]
+    folder = tmp_path / "cancellations" / "2025" / "03"
+    folder.mkdir(parents=True)
+    for name, lines in (("part a.tsv", first), ("part b.tsv", second)):
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = Warehouse(spark, fresh_folder(spark, "wh"))
+    assert load_folder(got, str(tmp_path), "cancellations", "2025-03", dt.datetime(2025, 4, 2)) == 1
+    assert load_folder(got, str(tmp_path), "cancellations", "2025-03", dt.datetime(2025, 4, 3)) == 2
+
+    files = [{"id": i, "period": "2025-03", "delivery": 1, "lines": x} for i, x in enumerate((first, second), 1)]
+    want = Warehouse(spark, fresh_folder(spark, "wh"))
+    Backfill(*feed(spark, files, [(1, "2025-03", 1)]), want).run()
+    assert got.read("history").count() == 24
+    for layer in ("snapshot", "current", "curated", "dim_date", "dim_customer", "dim_entity", "dim_channel", "fact"):
+        a, b = got.read(layer), want.read(layer)
+        cols = [c for c in b.columns if c not in ("_source_file", "_ingestion_ts", "_run_id", "loaded_at")]
+        assert a.columns == b.columns
+        assert sorted(map(str, a.select(cols).collect())) == sorted(map(str, b.select(cols).collect())), layer
+
+
+def test_folder_without_required_fields_is_rejected(spark, tmp_path):
+    folder = tmp_path / "cancellations" / "2025" / "03"
+    folder.mkdir(parents=True)
+    wh = Warehouse(spark, fresh_folder(spark, "wh"))
+    with pytest.raises(FileNotFoundError):
+        load_folder(wh, str(tmp_path), "cancellations", "2025-03", dt.datetime(2025, 4, 2))
+    (folder / "a.tsv").write_text("TELF_CLIENTE\tFECHA\n1\t05/03/2025\n", encoding="utf-8")
+    with pytest.raises(HeaderError, match="a.tsv"):
+        load_folder(wh, str(tmp_path), "cancellations", "2025-03", dt.datetime(2025, 4, 2))
+    assert wh.read("history") is None and wh.finished_runs() == set()
+
+
 def test_layers_as_sql_views(spark):
     names = register_views(Layers(*golden(spark)), prefix="golden_")
     assert "golden_fact" in names

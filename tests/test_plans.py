@@ -53,3 +53,11 @@ def test_period_scan_prunes_partitions(spark, small, lay):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in text and "2024-02" in text
     assert df.select("_period").distinct().collect()[0][0] == "2024-02"
+
+
+def test_report_of_one_period_reads_only_its_partition(spark, small):
+    everything = {tuple(r) for r in q.period_kpis(spark, small).collect()}
+    one = q.period_kpis(spark, small, "2025-03")
+    text = plan(one)
+    assert "PartitionFilters: [" in text and "2025-03" in text
+    assert {tuple(r) for r in one.collect()} == {r for r in everything if "2025-03" in r}
