@@ -3,7 +3,9 @@
 The space is cut into lists of about equal size around centroids.  A vector
 near a boundary stands in several lists.  A query finds its nearest centroids
 over a graph in memory and reads the lists whose distance is within a ratio
-of the nearest one's.
+of the nearest one's.  Neighbouring lists are stored together as shelves, so a
+query gets one answer for each shelf it reads, and a vector in several lists of
+a shelf stands there once.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from periodmart.llm.tables import settled
 
 LIST_SIZE = 4096
-BLOCK = 4096
+BLOCK_BYTES = 1 << 24
 MOST_LISTS = 8192
 NEIGHBOURS = 16
 WIDTH = 256
@@ -29,19 +31,20 @@ RECALL = 0.97
 
 def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     """Centroids of equally large parts: each part is halved at the median
-    between two means until there are ``lists``."""
+    between two means until there are ``lists``.  Neighbours in the result are
+    close in space."""
     parts = [sample]
     while len(parts) < lists:
-        part = parts.pop(int(np.argmax([len(p) for p in parts])))
+        at = int(np.argmax([len(p) for p in parts]))
+        part = parts[at]
         if len(part) < 2:
-            parts.append(part)
             break
         a, b = part[0], part[int(np.argmax(((part - part[0]) ** 2).sum(axis=1)))]
         for _ in range(5):
             side = part @ (b - a)
             order = np.argsort(side, kind="stable")
             a, b = part[order[: len(part) // 2]].mean(axis=0), part[order[len(part) // 2 :]].mean(axis=0)
-        parts += [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
+        parts[at : at + 1] = [part[order[: len(part) // 2]], part[order[len(part) // 2 :]]]
     return np.array([p.mean(axis=0) for p in parts])
 
 
@@ -49,12 +52,14 @@ def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
 class Index:
     """Centroids with their graph.  ``longest`` is the largest norm of all
     vectors: with one more component that fills each up to it, the largest
-    inner product is the least distance."""
+    inner product is the least distance.  ``shelf`` is the number of lists that
+    are stored together."""
 
     centroids: np.ndarray
     graph: np.ndarray
     longest: float
     ratio: float = np.inf
+    shelf: int = 1
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, longest: float) -> Index:
@@ -111,8 +116,10 @@ class Index:
             found = closer
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def usable(vectors: DataFrame, id_name: str, name: str) -> DataFrame:
@@ -124,11 +131,12 @@ def usable(vectors: DataFrame, id_name: str, name: str) -> DataFrame:
     return rows.select(F.col(id_name).alias("id"), vector.cast("array<double>").alias("vector"))
 
 
-def in_lists(rows: DataFrame, index: Index, queries: bool) -> DataFrame:
-    """``rows`` once for each list they belong to or, as queries, read."""
+def on_shelves(rows: DataFrame, index: Index, queries: bool) -> DataFrame:
+    """``rows`` once for each shelf with a list that they belong to or, as
+    queries, read."""
 
     def choose(column: pa.Array) -> pa.Array:
-        lists: list[list[int]] = []
+        shelves: list[list[int]] = []
         points = _matrix(column)
         for at in range(0, len(points), 256):
             part = points[at : at + 256]
@@ -136,24 +144,24 @@ def in_lists(rows: DataFrame, index: Index, queries: bool) -> DataFrame:
             inside = away <= (index.ratio if queries else BOUNDARY) * away[:, :1]
             if not queries:
                 inside[:, REPLICAS:] = False
-            lists += [f[i].tolist() for f, i in zip(found, inside, strict=True)]
-        return pa.array(lists, pa.list_(pa.int32()))
+            shelves += [np.unique(f[i] // index.shelf).tolist() for f, i in zip(found, inside, strict=True)]
+        return pa.array(shelves, pa.list_(pa.int32()))
 
     column = F.arrow_udf(choose, "array<int>").asNondeterministic()
-    return rows.select("id", "vector", F.explode(column("vector")).alias("list"))
+    return rows.select("id", "vector", F.explode(column("vector")).alias("shelf"))
 
 
-def search(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """The k best of each list for each query that reads it.
+def search(queries: DataFrame, postings: DataFrame, k: int, block: int) -> DataFrame:
+    """The k best of each shelf for each query that reads it.
 
-    Lists and their queries are compared in blocks of bounded size, so a list
-    or a query crowd of any size is spread over tasks."""
-    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    sizes = settled(blocks(queries, "query_blocks").join(blocks(postings, "list_blocks"), "list"))
+    Shelves and their queries are compared in blocks of about ``block`` rows,
+    so a shelf or a query crowd of any size is spread over tasks."""
+    blocks = lambda rows, name: rows.groupBy("shelf").agg(F.ceil(F.count("*") / block).cast("int").alias(name))
+    sizes = settled(blocks(queries, "query_blocks").join(blocks(postings, "shelf_blocks"), "shelf"))
     deal = lambda own, other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(own)
     mine = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    asked = queries.join(sizes, "list").select("id", "vector", "list", mine("query_blocks").alias("q"), deal("p", "list_blocks"))
-    held = postings.join(sizes, "list").select("id", "vector", "list", mine("list_blocks").alias("p"), deal("q", "query_blocks"))
+    asked = queries.join(sizes, "shelf").select("id", "vector", "shelf", mine("query_blocks").alias("q"), deal("p", "shelf_blocks"))
+    held = postings.join(sizes, "shelf").select("id", "vector", "shelf", mine("shelf_blocks").alias("p"), deal("q", "query_blocks"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         rows: list[list[np.ndarray]] = [[], [], []]
@@ -175,7 +183,7 @@ def search(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
         kinds = (np.int64, np.int64, np.float64)
         return pa.table({n: np.concatenate([np.zeros(0, t), *c]) for n, t, c in zip(("query_id", "vec_id", "score"), kinds, rows, strict=True)})
 
-    keys = ("list", "p", "q")
+    keys = ("shelf", "p", "q")
     return asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
 
 
@@ -196,7 +204,7 @@ def nearest_neighbours(
     that are null, zero or not finite take no part, and none is its own
     neighbour.  Rows that repeat an id count as one neighbour, by their best
     score.  The index learns from at most ``most_sampled`` vectors and holds
-    all.  A query whose lists hold fewer than k others reads every list.
+    all.  A query whose shelves hold fewer than k others reads every shelf.
     Returns query_id, rank from 1, vec_id and score.
     """
     rows, asked = usable(vectors, id_name, name), usable(queries, id_name, name)
@@ -207,13 +215,16 @@ def nearest_neighbours(
     sample = rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(most_sampled).select("vector")
     points = _matrix(sample.toArrow()["vector"])
     index = Index.fit(points, min(MOST_LISTS, max(1, count // LIST_SIZE), len(points)), longest)
-    postings = settled(in_lists(rows, index, queries=False))
-    found = settled(ranked(search(in_lists(asked, index, queries=True), postings, k), k))
+    block = max(1, BLOCK_BYTES // (8 * points.shape[1]))
+    index.shelf = max(1, block * len(index.centroids) // count)
+    postings = settled(on_shelves(rows, index, queries=False))
+    found = settled(ranked(search(on_shelves(asked, index, queries=True), postings, k, block), k))
 
     enough = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= min(k, different - 1)).select("id")
     short = settled(asked.join(enough, "id", "left_anti"))
     if different > 1 and not short.isEmpty():
-        lists = short.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(len(index.centroids) - 1))).alias("list"))
-        again = ranked(search(lists, postings, k), k)
+        last = (len(index.centroids) - 1) // index.shelf
+        shelves = short.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shelf"))
+        again = ranked(search(shelves, postings, k, block), k)
         found = found.join(short.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti").unionByName(again)
     return found.select("query_id", "rank", "vec_id", "score")

@@ -179,7 +179,9 @@ def test_classifier_on_held_out_labels(spark, data_dir):
     assert importance.resample(tables[0].limit(0), tables[1]).count() == 0
 
 
-def test_vector_search(spark):
+@pytest.mark.parametrize("block_bytes", [vectors.BLOCK_BYTES, 1 << 17])
+def test_vector_search(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", block_bytes)
     points = np.random.default_rng(1).normal(size=(9000, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").cache()
