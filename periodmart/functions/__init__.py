@@ -1,33 +0,0 @@
-"""Built-in column expressions used by the layers."""
-
-from periodmart.functions.columns import (
-    canonical_name,
-    digits,
-    event_date,
-    event_ts,
-    hash_key,
-    header_name,
-    money,
-    month_index,
-    null_field,
-    pct,
-    period_of_index,
-    phone,
-    trim_spaces,
-)
-
-__all__ = [
-    "canonical_name",
-    "digits",
-    "event_date",
-    "event_ts",
-    "hash_key",
-    "header_name",
-    "money",
-    "month_index",
-    "null_field",
-    "pct",
-    "period_of_index",
-    "phone",
-    "trim_spaces",
-]

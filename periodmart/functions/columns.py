@@ -33,12 +33,6 @@ def canonical_name(raw: Column | str) -> Column:
     return F.upper(header_name(raw))
 
 
-def null_field(value: Column | str) -> Column:
-    """A landing field that is empty or exactly ``""`` is NULL."""
-    v = _col(value)
-    return F.when((v == "") | (v == '""'), F.lit(None).cast("string")).otherwise(v)
-
-
 def trim_spaces(value: Column | str) -> Column:
     """Trim U+0020 only from both ends; tabs and no-break spaces stay and an
     all-space value becomes ``''``."""

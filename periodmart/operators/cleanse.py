@@ -51,14 +51,14 @@ def tax_id_text(spec: FeedSpec = CANCELLATIONS) -> Column:
     return out
 
 
-def quality_flags(df: DataFrame) -> DataFrame:
+def quality_flags(df: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """Row-level rules on the normalized phone and the event date.
 
     ``dq_phone_length`` is NULL for a NULL phone, and so is ``dq_score`` (the
     sum of the three rules as 0/1)."""
     p = F.col("phone")
     present = p.isNotNull() & (p != "")
-    length_ok = F.length(p) == 9
+    length_ok = F.length(p) == spec.phone_length
     date_ok = F.col("event_date").isNotNull()
     df = df.withColumns(
         {
@@ -99,7 +99,7 @@ def typed(bronze_current: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFram
     ]
     if RUN_ID in bronze_current.columns:
         cols.append(F.col(RUN_ID))
-    return quality_flags(bronze_current.select(*cols))
+    return quality_flags(bronze_current.select(*cols), spec)
 
 
 def curated_order() -> list:
@@ -120,6 +120,3 @@ def curate(bronze_current: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFra
 def curated_view(curated: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """The Silver business columns, without the raw lineage fields."""
     return curated.select(*curated_columns(spec))
-
-
-__all__ = ["curate", "curated_columns", "curated_view", "latest_order", "quality_flags", "typed"]

@@ -23,8 +23,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
-
-
-def duplicate_groups(df: DataFrame, keys: Sequence[str], name: str = "repeats") -> DataFrame:
-    """Key groups holding more than one row, with their row count."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)

@@ -42,11 +42,6 @@ def require_columns(df: DataFrame, names: Sequence[str] = REQUIRED) -> None:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
-def _optional(df: DataFrame, name: str, dtype: str):
-    """The column if present, else a NULL of the expected type."""
-    return F.col(name) if name in df.columns else F.lit(None).cast(dtype)
-
-
 def _blank_to_null(c):
     return F.when(c != "", c)
 
@@ -87,8 +82,8 @@ def dim_customer(curated: DataFrame) -> DataFrame:
 def dim_entity(curated: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """Distinct (tax ID, name) pairs per period, blank as NULL, NULLs kept as
     members; one tax ID with two spellings is two members."""
-    tax = _blank_to_null(_optional(curated, "tax_id", "string"))
-    ent = _blank_to_null(_optional(curated, spec.entity_column, "string"))
+    tax = _blank_to_null(F.col("tax_id"))
+    ent = _blank_to_null(F.col(spec.entity_column))
     return (
         curated.select(tax.alias("tax_id"), ent.alias("entity"), PERIOD)
         .distinct()
@@ -99,7 +94,7 @@ def dim_entity(curated: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
 def dim_channel(curated: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """Distinct channel values per period, case-sensitive, blank as NULL and
     NULL kept as one member."""
-    ch = _blank_to_null(_optional(curated, spec.channel_column, "string"))
+    ch = _blank_to_null(F.col(spec.channel_column))
     return (
         curated.select(ch.alias("channel"), PERIOD)
         .distinct()
@@ -110,22 +105,16 @@ def dim_channel(curated: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame
 def fact(curated: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
     """One fact per curated row, rows failing quality rules included."""
     require_columns(curated)
-    ts = _optional(curated, "event_ts", "timestamp_ntz")
-    money = [
-        _optional(curated, c, f"decimal(18,{spec.money_scale})").alias(c) for c in spec.money_columns
-    ]
     return curated.select(
-        hash_key("phone", "event_date", ts, PERIOD).alias("fact_id"),
+        hash_key("phone", "event_date", "event_ts", PERIOD).alias("fact_id"),
         hash_key("event_date").alias("sk_date"),
         hash_key("phone").alias("sk_customer"),
-        hash_key(
-            _optional(curated, "tax_id", "string"), _optional(curated, spec.entity_column, "string")
-        ).alias("sk_entity"),
-        hash_key(_optional(curated, spec.channel_column, "string")).alias("sk_channel"),
+        hash_key("tax_id", spec.entity_column).alias("sk_entity"),
+        hash_key(spec.channel_column).alias("sk_channel"),
         "event_date",
         "phone",
-        ts.alias("event_ts"),
-        *money,
+        "event_ts",
+        *spec.money_columns,
         F.lit(1).alias("event_count"),
         RECORD_HASH,
         SOURCE_FILE,

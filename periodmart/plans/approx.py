@@ -5,9 +5,8 @@
   scanning the rows again.
 * Amount quantiles: ``percentile_approx`` per period; its rank error is
   1/accuracy of the period's row count.
-* Heavy-hitter phones: candidates come from a uniform sample, so only a
-  bounded list (at most 1/threshold phones) is counted exactly in a second
-  pass and broadcast; the full table is never grouped by phone.
+* Heavy-hitter phones: one count per phone, which each task starts on its own
+  rows, so that a frequent phone shuffles few of them.
 """
 
 from __future__ import annotations

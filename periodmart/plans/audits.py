@@ -140,7 +140,7 @@ def parse_failures(periods: DataFrame, snapshot: DataFrame, spec: FeedSpec = CAN
         ),
         spec.date_field: (present(F.col(spec.date_field)), ~date_ok),
         spec.time_field: (present(F.col(spec.time_field)), date_ok & F.col("_event_ts").isNull()),
-        "RUC": (present(tax), F.length(F.regexp_replace(tax, "[^0-9]", "")) != 11),
+        "RUC": (present(tax), F.length(F.regexp_replace(tax, "[^0-9]", "")) != spec.tax_id_length),
     }
     for f, _ in spec.money:
         rules[f] = (present(F.col(f)), money(F.col(f), spec.money_scale).isNull())

@@ -36,9 +36,8 @@ class FeedSpec:
     phone_field: str
     date_field: str
     time_field: str
-    # Strict text forms of the event date and time.
+    # Strict text forms of the event date (dd/MM/yyyy) and time (HH:mm).
     date_regex: str
-    date_format: str
     time_regex: str
     # Phone: keep digits; drop ``country_code`` from a number of
     # ``len(country_code) + phone_length`` digits.
@@ -46,6 +45,7 @@ class FeedSpec:
     phone_length: int
     # Tax ID aliases in precedence order: the first one a file carries wins.
     tax_id_fields: tuple[str, ...]
+    tax_id_length: int
     # Raw money field -> Silver column, typed as decimal(18, money_scale).
     money: tuple[tuple[str, str], ...]
     money_scale: int
@@ -83,11 +83,11 @@ CANCELLATIONS = FeedSpec(
     date_field="FECHA",
     time_field="HORA",
     date_regex=r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    date_format="dd/MM/yyyy",
     time_regex=r"^[0-9]{2}:[0-9]{2}$",
     country_code="51",
     phone_length=9,
     tax_id_fields=("RUC", "RUC_ENTIDAD"),
+    tax_id_length=11,
     money=(
         ("MONTO_TOTAL", "amount_total"),
         ("MONTO_OPERADOR", "amount_operator"),
