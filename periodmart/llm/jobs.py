@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodmart.llm import importance, line_dedup, mixing, packing, rules, simhash, substring_dedup, vectors
+from periodmart.llm import (
+    importance,
+    line_dedup,
+    mixing,
+    packing,
+    rules,
+    simhash,
+    substring_dedup,
+    token_files,
+    vectors,
+)
+from periodmart.session import fresh_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +73,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vectors.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document in new token files, as read
+    back from them."""
+    path = fresh_folder(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), path)
+    found = token_files.read_documents(spark, path)
+    return found.select("doc_id", "start", "n_tokens", token_files.checksum("ids").alias("ids_crc32"))
