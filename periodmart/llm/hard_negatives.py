@@ -76,7 +76,7 @@ def best(groups: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> np.n
 
 def packed(vectors: DataFrame, id_name: str, name: str, label: str, scale: float) -> tuple[DataFrame, type]:
     """One row (id, label, bits) for each id whose vector can be compared, and
-    the integer type that holds all scores."""
+    the integer type that holds all scores.  ``everyone`` is one group of all."""
     x = F.col(name)
     usable = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) * scale < LARGEST - 1)
     rounded = F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("long"))
@@ -89,7 +89,7 @@ def packed(vectors: DataFrame, id_name: str, name: str, label: str, scale: float
     pack = F.arrow_udf(lambda v: pa.array(to_planes(v.to_pylist(), planes, width), pa.binary()), "binary")
     bits = rows.select("id", "label", pack("v").alias("bits"), F.lit(planes).alias("planes"))
     one = bits.groupBy("id").agg(F.min(F.struct("label", "bits", "planes")).alias("row")).select("id", "row.*")
-    return settled(one), np.int32 if 2 * width << 2 * planes < 1 << 31 else np.int64
+    return settled(one.withColumn("everyone", F.lit(0))), np.int32 if 2 * width << 2 * planes < 1 << 31 else np.int64
 
 
 def meet(anchors: DataFrame, rows: DataFrame, group: str, compare, schema: str) -> DataFrame:
@@ -227,8 +227,7 @@ def mine(
     asked = rows.join(ids, "id", "left_semi")
     found = settled(find_positives(asked, rows, positives, kind))
     lists = found.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    everyone = F.lit(0).alias("everyone")
-    asked = settled(asked.join(lists, "id").select("*", everyone))
-    return find_negatives(asked, rows.select("*", everyone), negatives, least, most, kind).select(
+    asked = settled(asked.join(lists, "id"))
+    return find_negatives(asked, rows, negatives, least, most, kind).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )

@@ -35,7 +35,9 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur
     more than once."""
     found = substring_dedup.substring_dedup(_documents(spark, folder), length=400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut may split a character, which the text then shows as U+FFFD.
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
