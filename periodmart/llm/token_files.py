@@ -10,6 +10,7 @@ or lists its places while it unpacks only the blocks on its way.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,19 @@ from periodmart.session import as_table
 MAGIC = b"WAVELET1"
 BLOCK = 1 << 15
 SHARD_TOKENS = 1 << 22
-MOST_CACHED = 1_000_000
+MOST_CACHED = 500_000
 
-#: How byte-level vocabularies split a text before they merge bytes.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+ROWS_AT_ONCE = 1000
+
+#: White space and the characters up to the next one.  Byte-level vocabularies
+#: don't count the separators from 1C to 1F as white space.
+STRETCHES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 def pack_shard(keys: np.ndarray, known: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """File content for documents with these ``keys`` (``known`` is false for
     null ones) and token counts, whose ids follow each other in ``ids``."""
+    squeeze = zstandard.ZstdCompressor(level=1).compress
     levels = max(1, int(ids.max(initial=0)).bit_length())
     blocks = -(-len(ids) // BLOCK)
     zeros, ones, ends, packed = [], [], [0], []
@@ -47,7 +52,7 @@ def pack_shard(keys: np.ndarray, known: np.ndarray, lengths: np.ndarray, ids: np
         ones.append(np.concatenate([[0], np.cumsum(counts)]))
         plane = np.packbits(bits).tobytes()
         for at in range(0, len(plane), BLOCK // 8):
-            packed.append(zlib.compress(plane[at : at + BLOCK // 8], 1))
+            packed.append(squeeze(plane[at : at + BLOCK // 8]))
             ends.append(ends[-1] + len(packed[-1]))
         ids = np.concatenate([ids[~bits], ids[bits]])
         zeros.append(len(bits) - int(ones[-1][-1]))
@@ -71,6 +76,7 @@ class TokenFile:
         self.starts, self.zeros = self._take(documents + 1), self._take(self.levels)
         self.ones = self._take(self.levels * (self.blocks + 1)).reshape(self.levels, -1)
         self.ends = self._take(self.levels * self.blocks + 1)
+        self._open = zstandard.ZstdDecompressor().decompress
         self._block = lru_cache(maxsize=256)(self._unpack)
 
     def _take(self, count: int) -> np.ndarray:
@@ -81,7 +87,7 @@ class TokenFile:
     def _unpack(self, level: int, block: int) -> np.ndarray:
         number = level * self.blocks + block
         start, end = self._at + self.ends[number], self._at + self.ends[number + 1]
-        bits = np.unpackbits(np.frombuffer(zlib.decompress(self.content[start:end]), np.uint8))
+        bits = np.unpackbits(np.frombuffer(self._open(self.content[start:end]), np.uint8))
         return bits[: min(BLOCK, self.tokens - block * BLOCK)]
 
     def _ones_before(self, level: int, at: int) -> int:
@@ -142,35 +148,45 @@ class TokenFile:
 
 
 class Encoder:
-    """Token ids of texts.  Where the vocabulary merges bytes inside the usual
-    pieces, known pieces are looked up; other vocabularies see whole texts."""
+    """Token ids of texts, with the end id behind each.  Where the vocabulary
+    never merges over the start of a white space, known stretches between
+    such starts are looked up; other vocabularies see whole texts."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         splitter = str(self.tokenizer.pre_tokenizer)
-        self.by_piece = (
+        self.by_stretch = (
             self.tokenizer.normalizer is None and splitter.startswith("ByteLevel(")
             and "add_prefix_space=False" in splitter and "use_regex=True" in splitter
         )
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.kind = "<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+        self.end = np.array([end_id], self.kind).tobytes()
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [np.array(e.ids, self.kind).tobytes() for e in found]
 
-    def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        if not self.by_piece or any(s in text for s in self.special):
-            return self.whole([text])[0]
-        pieces = PIECES.findall(text)
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned numbers of type ``kind``."""
+        cut = [STRETCHES.findall(t) if self.by_stretch and not any(s in t for s in self.special) else None for t in texts]
         if len(self.known) > MOST_CACHED:
             self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
+        new = list(set().union(*filter(None, cut)).difference(self.known))
         self.known.update(zip(new, self.whole(new), strict=True))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return [
+            (self.whole([text])[0] if parts is None else b"".join(map(self.known.__getitem__, parts))) + self.end
+            for text, parts in zip(texts, cut, strict=True)
+        ]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, end_id: int) -> Encoder:
+    """One encoder for all tasks of a Python process."""
+    return Encoder(path, end_id)
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -178,10 +194,12 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = shared_encoder(tokenizer, end_id)
         for batch in batches:
-            ids = [encoder.ids(t.decode()) + end for t in byte_texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = encoder.ids([t.decode() for t in byte_texts(part.column("text"))])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
@@ -203,6 +221,7 @@ def write_token_files(
     path of a vocabulary file, by default byte_bpe_50k.json in $TOKENIZER_DIR.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    kind = np.dtype(Encoder(tokenizer, end_id).kind)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
@@ -211,9 +230,9 @@ def write_token_files(
         size = 0
 
         def shard() -> pa.RecordBatch:
-            lengths = np.array([len(ids) // 4 for ids in held])
+            lengths = np.array([len(ids) // kind.itemsize for ids in held])
             known = np.array([k is not None for k in keys])
-            content = pack_shard(np.array([k or 0 for k in keys]), known, lengths, np.frombuffer(b"".join(held), "<u4"))
+            content = pack_shard(np.array([k or 0 for k in keys]), known, lengths, np.frombuffer(b"".join(held), kind))
             row = {"part": part, "number": number, "documents": len(keys), "tokens": int(lengths.sum()), "content": content}
             return pa.RecordBatch.from_pylist([row])
 
@@ -221,7 +240,7 @@ def write_token_files(
             for key, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
                 keys.append(key)
                 held.append(ids.as_py())
-                size += len(held[-1]) // 4
+                size += len(held[-1]) // kind.itemsize
                 if size >= shard_tokens:
                     yield shard()
                     keys, held, size, number = [], [], 0, number + 1
