@@ -19,9 +19,10 @@ def header_normalization(files: DataFrame, lines: DataFrame) -> DataFrame:
     return header_fields(lines).join(known, "file_id", "left_semi")
 
 
-def header_check(catalog: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFrame:
+def header_check(catalog: DataFrame, spec: FeedSpec = CANCELLATIONS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per file: missing required fields, unknown fields, colliding names and
-    a byte-order mark; ``ok`` when nothing is missing and nothing collides."""
+    a byte-order mark; ``ok`` when nothing is missing and nothing collides.
+    Columns of the catalog named in ``keep`` come first."""
     names = F.coalesce(F.col("names"), F.array().cast("array<string>"))
     known = F.array(*[F.lit(f) for f in spec.fields])
     required = F.array(*[F.lit(f) for f in spec.required])
@@ -31,6 +32,7 @@ def header_check(catalog: DataFrame, spec: FeedSpec = CANCELLATIONS) -> DataFram
         F.array_distinct(F.filter(names, lambda x: F.size(F.filter(names, lambda y: y == x)) > 1))
     )
     out = catalog.select(
+        *keep,
         "file_id",
         "path",
         missing.alias("missing_required"),

@@ -101,19 +101,21 @@ def records(
     catalog: DataFrame,
     spec: FeedSpec = CANCELLATIONS,
     keep: tuple[str, ...] = (),
+    is_stored: bool = False,
 ) -> DataFrame:
     """Records of the files in ``catalog`` (which may be any subset of files,
     e.g. one delivery), each read by its own header.
 
     The catalog (one row per file, a few hundred bytes each) is stored
-    first, so Spark knows its size and chooses the join to the lines by it.
+    first, unless it ``is_stored``, so Spark knows its size and chooses the
+    join to the lines by it.
 
     Output: ``file_id, line_no, path, period, delivery`` plus ``keep`` columns
     of the catalog, the canonical fields (NULL when the file lacks them),
     ``_record_hash`` (SHA-256 of the file's own fields in header order, NULL
     as ``''``, joined by ``||``) and ``_tax_id_source``.
     """
-    cat = as_table(catalog, "catalog")
+    cat = catalog if is_stored else as_table(catalog, "catalog")
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_id", "line_no", blank_quoted_fields(F.col("line")).alias("_clean")
     )

@@ -6,10 +6,11 @@ snapshot, current, curated and Gold tables; no other period changes.  An
 empty delivery empties its period everywhere but history.
 
 ``Backfill`` applies every run of ``load_runs`` that the ledger does not yet
-list as finished, one at a time in ``run_id`` order, and records each when its
-writes are done.  A stopped backfill resumes at the run it stopped in; that
-run's writes replace whole partitions, and those of finished runs are never
-touched again.  A run reads only the lines of its own files.  A run whose
+list as finished, and records them in ``run_id`` order.  Neighbouring runs of
+different periods are applied side by side, as no partition belongs to both;
+each period sees its runs one after the other, in order.  A stopped backfill
+resumes at the first run that isn't recorded; writes replace whole partitions,
+and those of finished runs are never touched again.  A run reads only the lines of its own files.  A run whose
 files have invalid headers is rejected before any write; the others go on.
 
 ``load_folder`` applies one load straight from a folder of TSV files.
@@ -18,8 +19,9 @@ files have invalid headers is rejected before any write; the others go on.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from periodmart.functions.columns import phone, trim_spaces
@@ -27,9 +29,13 @@ from periodmart.operators import bronze, cleanse, star
 from periodmart.plans.audits import header_check
 from periodmart.sources import landing
 from periodmart.sources.delimited import header_layouts, period_folder, read_layouts, valid_header
-from periodmart.spec import CANCELLATIONS, PERIOD, RUN_ID, FeedSpec
+from periodmart.session import fresh_folder
+from periodmart.spec import CANCELLATIONS, EVENT_DATE, FeedSpec
 from periodmart.storage.warehouse import STAR, Warehouse
 
+#: Most load runs of different periods that are applied at the same time.
+RUNS_AT_ONCE = 4
+
 
 class HeaderError(ValueError):
     """Landing files whose headers fail validation; raised before any write."""
@@ -55,45 +61,68 @@ class Backfill:
     def pending(self) -> list[int]:
         """Runs not yet finished, in run order.  ``load_runs`` is a small
         control table, so it is read on the driver."""
+        return [r.run_id for r in self._pending()]
+
+    def _pending(self) -> list[Row]:
         done = self.wh.finished_runs()
-        return [int(r[0]) for r in self.runs.select("run_id").orderBy("run_id").collect() if int(r[0]) not in done]
+        runs = self.runs.select(F.col("run_id").cast("long"), "period").orderBy("run_id").collect()
+        return [r for r in runs if r.run_id not in done]
 
     def run(self) -> int:
         """Apply every pending run; returns how many were applied.  Raises a
         HeaderError that names all rejected files once the others are in."""
-        todo, bad = self.pending(), []
-        for run_id in todo:
-            try:
-                self._apply(run_id)
-            except HeaderError as error:
-                bad.append(str(error))
+        todo = self._pending()
+        if not todo:
+            return 0
+        catalog, bad = self._catalog([r.run_id for r in todo])
+        for group in side_by_side([r for r in todo if r.run_id not in bad]):
+            with ThreadPoolExecutor(max_workers=len(group)) as pool:
+                futures = [pool.submit(self._apply, r.run_id, r.period, catalog) for r in group]
+            for run, future in zip(group, futures, strict=True):
+                future.result()
+                self.wh.record_finished([run.run_id])
         if bad:
-            raise HeaderError("; ".join(bad))
+            found = [f"run {run_id}, landing files with invalid headers: {', '.join(p)}" for run_id, p in bad.items()]
+            raise HeaderError("; ".join(found))
         return len(todo)
 
     # ------------------------------------------------------------------
 
-    def _run_catalog(self, run: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Header layouts of the run's files, and the lines in their range of
-        ids, which the scan skips to by its statistics."""
-        files = self.files.join(run.select("period", "delivery"), ["period", "delivery"], "left_semi")
+    def _catalog(self, run_ids: list[int]) -> tuple[DataFrame, dict[int, list[str]]]:
+        """The header layouts of all files that the runs load, stored by run,
+        and the paths of invalid files by run."""
+        runs = self.runs.where(F.col("run_id").isin(run_ids))
+        files = self.files.join(runs.select("period", "delivery"), ["period", "delivery"], "left_semi")
+        layouts = landing.run_files(landing.file_catalog(files, self.lines, self.spec), runs)
+        path = fresh_folder(self.wh.spark, "catalog")
+        layouts.withColumn("of_run", F.col("run_id")).write.partitionBy("of_run").parquet(path)
+        catalog = self.wh.spark.read.schema(layouts.schema.add("of_run", "long")).parquet(path)
+        checked = header_check(catalog, self.spec, keep=("run_id",)).where(~F.col("ok"))
+        bad: dict[int, list[str]] = {}
+        for run_id, file in checked.select("run_id", "path").orderBy("run_id", "path").collect():
+            bad.setdefault(run_id, []).append(file)
+        return catalog, bad
+
+    def _apply(self, run_id: int, period: str, catalog: DataFrame) -> None:
+        files = catalog.where(F.col("of_run") == run_id).drop("of_run")
+        # The scan of the lines skips to the run's files by its statistics.
         low, high = files.agg(F.min("file_id"), F.max("file_id")).first()
         lines = self.lines.where(F.col("file_id").between(low, high)) if low is not None else self.lines.limit(0)
-        catalog = landing.file_catalog(files, lines, self.spec)
-        return landing.run_files(catalog, run), lines
-
-    def _apply(self, run_id: int) -> None:
-        run = self.runs.where(F.col("run_id") == run_id)
-        period = str(run.select("period").first()[0])
-        catalog, lines = self._run_catalog(run)
-        bad = header_check(catalog, self.spec).where(~F.col("ok")).select("path").collect()
-        if bad:
-            raise HeaderError(f"run {run_id}, landing files with invalid headers: " + ", ".join(r[0] for r in bad))
-
-        records = landing.records(lines, catalog, self.spec, keep=("run_id", "run_ts"))
+        records = landing.records(lines, files, self.spec, keep=("run_id", "run_ts"), is_stored=True)
         store_load(self.wh, bronze.stamp(records, self.spec), period, run_id, self.spec)
 
 
+def side_by_side(runs: list[Row], most: int = RUNS_AT_ONCE) -> list[list[Row]]:
+    """Runs in order, in groups of neighbours that load different periods and
+    so touch different partitions."""
+    groups: list[list[Row]] = []
+    for run in runs:
+        if not groups or len(groups[-1]) == most or run.period in {r.period for r in groups[-1]}:
+            groups.append([])
+        groups[-1].append(run)
+    return groups
+
+
 def load_folder(
     wh: Warehouse, root: str, source: str, period: str, load_time: dt.datetime, spec: FeedSpec = CANCELLATIONS
 ) -> int:
@@ -111,49 +140,40 @@ def load_folder(
         "*", F.lit(period).alias("period"), F.lit(run_id).cast("long").alias("run_id"), F.lit(load_time).alias("run_ts")
     )
     store_load(wh, bronze.stamp(records, spec), period, run_id, spec)
+    wh.record_finished([run_id])
     return run_id
 
 
 def store_load(wh: Warehouse, stamped: DataFrame, period: str, run_id: int, spec: FeedSpec = CANCELLATIONS) -> None:
-    """Append one load's Bronze rows to history, rebuild its period in all
-    other layers, and record the run as finished."""
-    wh.replace_history(stamped)
-    history = wh.read("history")
-    snapshot = stamped.limit(0) if history is None else history.where(
-        (F.col(PERIOD) == period) & (F.col(RUN_ID) == run_id)
-    )
-    rows, dated, phoned = _counts(snapshot, spec)
-    if not rows:
+    """Append one load's Bronze rows to history and rebuild its period in all
+    other layers."""
+    # Dynamic overwrite leaves a period without new rows untouched, so counts
+    # taken during the write tell which partitions to empty.
+    p, counts = phone(trim_spaces(spec.phone_field), spec), Observation()
+    wh.replace_history(stamped.observe(
+        counts, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(EVENT_DATE).isNotNull()).alias("dated"),
+        F.count_if(p.isNotNull() & (p != "")).alias("phoned"),
+    ))
+    rows = counts.get["rows"]
+    if rows:
+        history = wh.read_partition("history", stamped, period, run_id)
+    else:
+        history = stamped.limit(0)
         wh.empty_run(stamped, period, run_id)
 
-    def replace(layer: str, df: DataFrame) -> None:
+    def replace(layer: str, df: DataFrame) -> DataFrame:
         wh.replace_partitions(layer, df)
         if not rows:
             wh.empty_partition(layer, df, period)
+        return wh.read_partition(layer, df, period)
 
-    replace("snapshot", snapshot)
-    replace("current", bronze.current(wh.read("snapshot", [period]), spec))
-    replace("curated", cleanse.curate(wh.read("current", [period]), spec))
+    snapshot = replace("snapshot", history)
+    current = replace("current", bronze.current(snapshot, spec))
+    curated = replace("curated", cleanse.curate(current, spec))
 
-    tables = star.star(wh.read("curated", [period]), spec)
+    tables = star.star(curated, spec)
     wh.replace_many({name: tables[name] for name in STAR})
-    need = {"dim_date": dated, "dim_customer": phoned}
+    need = {"dim_date": counts.get["dated"], "dim_customer": counts.get["phoned"]}
     for name in STAR:
         if not need.get(name, rows):
             wh.empty_partition(name, tables[name], period)
-
-    wh.record_finished([run_id])
-
-
-def _counts(snapshot: DataFrame, spec: FeedSpec) -> tuple[int, int, int]:
-    """Records, records with a valid date and records with a phone; they tell
-    which partitions must be emptied explicitly (dynamic overwrite leaves a
-    period without new rows untouched)."""
-    p = phone(trim_spaces(spec.phone_field), spec)
-    return tuple(
-        snapshot.agg(
-            F.count(F.lit(1)),
-            F.count_if(F.col("_event_date").isNotNull()),
-            F.count_if(p.isNotNull() & (p != "")),
-        ).first()
-    )

@@ -75,16 +75,29 @@ class Warehouse:
 
     def read(self, layer: str, periods: Iterable[str] | None = None) -> DataFrame | None:
         """A stored layer (all periods, or only ``periods``, pruned to their
-        partitions); None when nothing was ever written."""
+        partitions); None when nothing was ever written.  Any other failure to
+        read is raised: it must never pass for an empty layer."""
         try:
             df = self.spark.read.parquet(self.path(layer))
-        except AnalysisException:
+        except AnalysisException as error:
+            # A write that had no rows leaves a folder without data files.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
         df = df.withColumn(PERIOD, F.col(PERIOD).cast("string"))
         if periods is not None:
             df = df.where(F.col(PERIOD).isin(list(periods)))
         return df
 
+    def read_partition(self, layer: str, like: DataFrame, period: str, run_id: int | None = None) -> DataFrame:
+        """One period of a layer (of one run, for history) that was just
+        written from ``like``, without a search for its files and types."""
+        parts = {PERIOD: period} if run_id is None else {PERIOD: period, RUN_ID: run_id}
+        folder = "".join(f"/{name}={value}" for name, value in parts.items())
+        stored = self.spark.read.schema(like.drop(*parts).schema).parquet(self.path(layer) + folder)
+        types = {f.name: f.dataType for f in like.schema}
+        return stored.withColumns({n: F.lit(v).cast(types[n]) for n, v in parts.items()}).select(*like.columns)
+
     # ----------------------------------------------------------- writes
 
     def _write(self, layer: str, df: DataFrame, fn) -> None:
