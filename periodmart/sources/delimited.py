@@ -1,114 +1,73 @@
-"""Reading landing TSV files directly with Spark's CSV source.
+"""Landing folders of TSV files, as the tables that the line reader takes.
 
-Files are grouped by their header line, and each group is read with the CSV
-source: header row, TAB separator, every column a string.  Header names are
-normalized like the line-table reader's, fields the files lack become NULL,
-and the result has the same columns as ``sources.landing.records``, so it
-feeds the same Bronze stamping.  ``enforceSchema`` is off, so a file whose
-header differs from its group's fails the read instead of being misaligned.
+Files are read as plain text, so a line of spaces stays a record and a
+quotation mark stays text.  The first line of each file is its header; all
+others are its records, whatever their order.  The result has the form of the
+feed tables, so files go through the same header checks, field rules and
+layers as deliveries that arrive as tables.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodmart.functions.columns import SEPARATOR
-from periodmart.spec import CANCELLATIONS, RECORD_HASH, TAX_ID_SOURCE, FeedSpec
+from periodmart.session import as_table
+from periodmart.sources.landing import file_catalog, records
+from periodmart.spec import CANCELLATIONS, FeedSpec
 
-_BOM = "\ufeff"
 
-
-def canonical(name: str) -> str:
-    """Header name as written -> canonical name (BOM dropped, outer white
-    space trimmed, inner spaces to ``_``, upper case)."""
-    n = name[1:] if name.startswith(_BOM) else name
-    return re.sub(" ", "_", n.strip()).upper()
-
-
-def period_folder(root: str, source: str, period: str) -> str:
-    """Landing folder of one period: ``<root>/<source>/YYYY/MM``."""
+def period_folder(source: str, period: str) -> str:
+    """Landing folder of one period, below the root: ``<source>/YYYY/MM``."""
     if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", period):
         raise ValueError(f"period must be YYYY-MM, got {period!r}")
-    year, month = period.split("-")
-    return f"{root.rstrip('/')}/{source}/{year}/{month}"
+    return f"{source}/{period.replace('-', '/')}"
 
 
-def header_layouts(spark: SparkSession, folder: str) -> list[tuple[list[str], list[str]]]:
-    """The canonical header names that occur in a folder, each with the paths
-    of its files.  The driver sees one header and path per file, no records."""
-    place = F.struct(F.monotonically_increasing_id().alias("at"), F.col("value"))
-    heads = (
-        spark.read.text(folder)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("path"), place.alias("line"))
-        .groupBy("path")
-        .agg(F.min("line").alias("line"))
-    )
-    found: dict[str, list[str]] = {}
-    for path, line in heads.select("path", "line.value").orderBy("path").collect():
-        found.setdefault(line, []).append(unquote(path))
-    if not found:
-        raise FileNotFoundError(f"no landing file with a header in {folder}")
-    return [([canonical(name) for name in line.split("\t")], paths) for line, paths in found.items()]
-
+def read_folder(
+    spark: SparkSession, root: str, source: str, period: str, names: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Files and lines of a period's folder, or only of the files in ``names``.
 
-def valid_header(names: list[str], spec: FeedSpec = CANCELLATIONS) -> bool:
-    """Whether all required fields are there and no two names collide."""
-    return set(spec.required) <= set(names) and len(set(names)) == len(names)
-
-
-def read_layouts(
-    spark: SparkSession, layouts: list[tuple[list[str], list[str]]], spec: FeedSpec = CANCELLATIONS
-) -> DataFrame:
-    """Records of all files in ``header_layouts``."""
-    return reduce(DataFrame.unionByName, [read_delimited(spark, paths, spec) for _, paths in layouts])
+    A file's id is its path below ``root``.  Line numbers tell only headers
+    (1) from records (2).  Empty files are left out.
+    """
+    folder = period_folder(source, period)
+    try:
+        text = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{folder}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no landing folder {folder}") from error
+    name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    if names is not None:
+        text = text.where(name.isin(list(names)))
+    text = text.select(F.concat(F.lit(folder + "/"), name).alias("file_id"), "value", F.col("_metadata.file_block_start").alias("start"))
+
+    first = F.min(F.struct("at", "value"))["value"]
+    heads = text.where("start = 0").withColumn("at", F.monotonically_increasing_id()).groupBy("file_id").agg(first.alias("header"))
+    heads = as_table(heads, "headers")
+    # A record may repeat the header's text, so exactly one such line is taken out.
+    lines = text.join(heads, "file_id")
+    same = F.col("value") == F.col("header")
+    again = lines.where(same).groupBy("file_id", "value").count()
+    again = again.select("file_id", F.explode(F.array_repeat("value", F.col("count").cast("int") - 1)).alias("value"))
+    data = lines.where(~same).select("file_id", "value").unionByName(again)
+    numbered = lambda df, n: df.select("file_id", F.lit(n).alias("line_no"), F.col(df.columns[1]).alias("line"))
+    files = heads.select(
+        "file_id", F.lit(period).alias("period"), F.lit(1).alias("delivery"), F.col("file_id").alias("path"),
+        F.lit(None).cast("timestamp_ntz").alias("delivered_ts"),
+    )
+    return files, numbered(heads, 1).unionByName(numbered(data, 2))
 
 
 def read_landing_period(
     spark: SparkSession, root: str, source: str, period: str, spec: FeedSpec = CANCELLATIONS
 ) -> DataFrame:
     """Records of every TSV file in one period's landing folder."""
-    return read_layouts(spark, header_layouts(spark, period_folder(root, source, period)), spec)
-
-
-def read_delimited(
-    spark: SparkSession,
-    paths: str | list[str],
-    spec: FeedSpec = CANCELLATIONS,
-    encoding: str = "UTF-8",
-) -> DataFrame:
-    """Records of TSV landing files sharing one header layout.
-
-    Output: ``path``, the canonical fields, ``_record_hash`` (SHA-256 of the
-    file's own fields in header order, NULL as ``''``) and
-    ``_tax_id_source``.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", "\t")
-        .option("encoding", encoding)
-        .option("enforceSchema", False)
-        .option("quote", "\u0000")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    names = [canonical(c) for c in raw.columns]
-    if len(set(names)) != len(names):
-        raise ValueError(f"header names collide after normalization: {names}")
-    df = raw.toDF(*names)
-    blank = {c: F.when((F.col(c) != "") & (F.col(c) != '""'), F.col(c)) for c in names}
-    own = [F.coalesce(blank[c], F.lit("")) for c in names]
-    tax = next((a for a in spec.tax_id_fields if a in names), None)
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        *[(blank[f] if f in names else F.lit(None).cast("string")).alias(f) for f in spec.fields],
-        F.sha2(F.concat_ws(SEPARATOR, *own), 256).alias(RECORD_HASH),
-        F.lit(tax).cast("string").alias(TAX_ID_SOURCE),
-    )
+    files, lines = read_folder(spark, root, source, period)
+    return records(lines, file_catalog(files, lines, spec), spec)

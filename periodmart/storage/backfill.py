@@ -19,6 +19,7 @@ files have invalid headers is rejected before any write; the others go on.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, Row
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from periodmart.functions.columns import phone, trim_spaces
 from periodmart.operators import bronze, cleanse, star
 from periodmart.plans.audits import header_check
+from periodmart.session import as_table, fresh_folder
 from periodmart.sources import landing
-from periodmart.sources.delimited import header_layouts, period_folder, read_layouts, valid_header
-from periodmart.session import fresh_folder
+from periodmart.sources.delimited import read_folder
 from periodmart.spec import CANCELLATIONS, EVENT_DATE, FeedSpec
 from periodmart.storage.warehouse import STAR, Warehouse
 
@@ -124,22 +125,26 @@ def side_by_side(runs: list[Row], most: int = RUNS_AT_ONCE) -> list[list[Row]]:
 
 
 def load_folder(
-    wh: Warehouse, root: str, source: str, period: str, load_time: dt.datetime, spec: FeedSpec = CANCELLATIONS
+    wh: Warehouse, root: str, source: str, period: str, load_time: dt.datetime, spec: FeedSpec = CANCELLATIONS,
+    names: Sequence[str] | None = None, run_id: int | None = None,
 ) -> int:
-    """Load the TSV files in ``<root>/<source>/YYYY/MM`` as one load run of
-    ``period``; returns the run's number, the next one in the warehouse's
-    ledger.  Files may differ in their headers.  Files that lack a required
-    field or have colliding names are rejected before any write."""
-    folder = period_folder(root, source, period)
-    layouts = header_layouts(wh.spark, folder)
-    bad = [path for names, paths in layouts if not valid_header(names, spec) for path in paths]
+    """Load the TSV files in ``<root>/<source>/YYYY/MM``, or those in ``names``,
+    as one load run of ``period``; returns the run's number, by default the
+    next one in the warehouse's ledger.  Files may differ in their headers.
+    Files that lack a required field or have colliding names are rejected
+    before any write."""
+    files, lines = read_folder(wh.spark, root, source, period, names)
+    catalog = as_table(landing.file_catalog(files, lines, spec), "catalog")
+    checked = header_check(catalog, spec).select("path", "ok", "missing_required", "collisions").orderBy("path").collect()
+    if not checked:
+        raise FileNotFoundError(f"no landing file with a header for {period}")
+    bad = [f"{r.path} (missing: {r.missing_required}, twice: {r.collisions})" for r in checked if not r.ok]
     if bad:
-        raise HeaderError("landing files with invalid headers: " + ", ".join(sorted(bad)))
-    run_id = max(wh.finished_runs(), default=0) + 1
-    records = read_layouts(wh.spark, layouts, spec).select(
-        "*", F.lit(period).alias("period"), F.lit(run_id).cast("long").alias("run_id"), F.lit(load_time).alias("run_ts")
-    )
-    store_load(wh, bronze.stamp(records, spec), period, run_id, spec)
+        raise HeaderError("landing files with invalid headers: " + ", ".join(bad))
+    run_id = max(wh.finished_runs(), default=0) + 1 if run_id is None else run_id
+    run = catalog.withColumns({"run_id": F.lit(run_id).cast("long"), "run_ts": F.lit(load_time)})
+    found = landing.records(lines, run, spec, keep=("run_id", "run_ts"), is_stored=True)
+    store_load(wh, bronze.stamp(found, spec), period, run_id, spec)
     wh.record_finished([run_id])
     return run_id
 

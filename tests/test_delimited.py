@@ -1,4 +1,4 @@
-"""TSV landing files read with the CSV source agree with the line-table
+"""TSV landing files agree with the line-table
 reader, and SQL users can query the stored layers as views.  The files hold
 the made-up golden records of ``tests/feeds.py``."""
 
@@ -12,44 +12,45 @@ from periodmart.plans.layers import Layers
 from periodmart.plans.stored import register_views
 from periodmart.session import fresh_folder
 from periodmart.sources import landing
-from periodmart.sources.delimited import period_folder, read_delimited, read_landing_period
+from periodmart.sources.delimited import period_folder, read_landing_period
 from periodmart.storage.backfill import Backfill, HeaderError, load_folder
 from periodmart.storage.warehouse import Warehouse
 from tests.feeds import GOLDEN_HEADER, GOLDEN_ROWS, feed, golden
 
 
+def _folder(root):
+    folder = root / "cancellations" / "2025" / "03"
+    folder.mkdir(parents=True)
+    return folder
+
+
 def test_tsv_folder_matches_line_table(spark, tmp_path):
     header = "\ufeff" + GOLDEN_HEADER.replace("MONTO_TOTAL", " MONTO TOTAL ")
-    (tmp_path / "a.tsv").write_text("\n".join([header, *GOLDEN_ROWS[:6]]) + "\n", encoding="utf-8")
-    (tmp_path / "b.tsv").write_text("\n".join([header, *GOLDEN_ROWS[6:]]) + "\n", encoding="utf-8")
-    got = read_delimited(spark, str(tmp_path))
-    files, lines, _ = feed(
-        spark,
-        [{"id": 1, "period": "2025-03", "delivery": 1, "lines": [header, *GOLDEN_ROWS]}],
-        [(1, "2025-03", 1)],
-    )
+    # A blank line is no record; lines of white space, quotation marks and a
+    # repeated header are.
+    odd = ["   ", "\t\t", "", '9"9\t05/03/2025\t""\t"1,5"', header, header]
+    files = {"a b+c%20.tsv": [header, *GOLDEN_ROWS[:6], *odd], "b.tsv": [_reordered(GOLDEN_HEADER), *map(_reordered, GOLDEN_ROWS[6:])]}
+    folder = _folder(tmp_path)
+    tables = []
+    for number, (name, lines) in enumerate(files.items()):
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+        path = f"cancellations/2025/03/{name}"
+        tables.append({"id": number, "period": "2025-03", "delivery": 1, "lines": lines, "path": path})
+    got = read_landing_period(spark, str(tmp_path), "cancellations", "2025-03")
+    files, lines, _ = feed(spark, tables, [(1, "2025-03", 1)])
     want = landing.records(lines, landing.file_catalog(files, lines))
-    cols = [*want.columns[5:]]
+    cols = ["path", *want.columns[5:]]
     a = sorted((tuple(r) for r in got.select(*cols).collect()), key=str)
     b = sorted((tuple(r) for r in want.select(*cols).collect()), key=str)
-    assert a == b
+    assert a == b and len(a) == 17
     assert got.where("MONTO_TOTAL = '12,345'").count() == 1
 
 
 def test_landing_period_folder(spark, tmp_path):
-    folder = tmp_path / "cancellations" / "2025" / "03"
-    folder.mkdir(parents=True)
-    (folder / "a.tsv").write_text("\n".join([GOLDEN_HEADER, *GOLDEN_ROWS]) + "\n", encoding="utf-8")
-    assert read_landing_period(spark, str(tmp_path), "cancellations", "2025-03").count() == 12
     with pytest.raises(ValueError):
-        period_folder(str(tmp_path), "cancellations", "2025-13")
-
-
-def test_mixed_header_orders_fail(spark, tmp_path):
-    (tmp_path / "a.tsv").write_text("TELF_CLIENTE\tFECHA\tHORA\n1\t05/03/2025\t10:00\n", encoding="utf-8")
-    (tmp_path / "b.tsv").write_text("FECHA\tTELF_CLIENTE\tHORA\n05/03/2025\t2\t10:00\n", encoding="utf-8")
-    with pytest.raises(Exception):
-        read_delimited(spark, str(tmp_path)).collect()
+        period_folder("cancellations", "2025-13")
+    with pytest.raises(FileNotFoundError):
+        read_landing_period(spark, str(tmp_path), "cancellations", "2025-03")
 
 
 def _reordered(line: str) -> str:
