@@ -1,12 +1,11 @@
 """Approximate reports for fast dashboards.
 
-* Distinct customers: one HyperLogLog sketch per period (DataSketches, built
-  into Spark); the all-periods figure merges those sketches instead of
-  scanning the rows again.
+* Distinct customers: the load stores one HyperLogLog sketch per period
+  (DataSketches, built into Spark); reports merge those and read no rows.
 * Amount quantiles: ``percentile_approx`` per period; its rank error is
   1/accuracy of the period's row count.
-* Heavy-hitter phones: one count per phone, which each task starts on its own
-  rows, so that a frequent phone shuffles few of them.
+* Heavy-hitter phones: a frequent-items sketch per period, merged over all
+  periods, so that no record is shuffled by its phone.
 """
 
 from __future__ import annotations
@@ -18,19 +17,18 @@ from periodmart.functions.columns import phone, trim_spaces
 from periodmart.plans.stored import stored_layers
 from periodmart.spec import CANCELLATIONS, FeedSpec
 
-# 2^16 registers: relative standard error about 0.4%.
-HLL_LG_K = 16
 QUANTILE_ACCURACY = 10_000
+# Items that a frequent-items sketch tracks.  A count is off by at most about
+# 3.5 / TRACKED of all records.
+TRACKED = 1 << 14
 
 
-def approx_distinct_customers(curated: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Approximate distinct non-blank phones per period, plus one row with
-    ``_period`` NULL for all periods together."""
-    phones = curated.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-    sketches = phones.groupBy("_period").agg(F.hll_sketch_agg("phone", lg_k).alias("sketch"))
+def approx_distinct_customers(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct non-blank phones per period from its sketch, plus
+    one row with ``_period`` NULL for all periods together."""
     per_period = sketches.select("_period", F.hll_sketch_estimate("sketch").alias("customers"))
     overall = sketches.agg(F.hll_union_agg("sketch").alias("sketch")).select(
-        F.lit(None).cast("string").alias("_period"), F.hll_sketch_estimate("sketch").alias("customers")
+        F.lit(None).cast("string").alias("_period"), F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0).cast("long")).alias("customers")
     )
     return per_period.unionByName(overall)
 
@@ -51,24 +49,31 @@ def approx_amount_quantiles(curated: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
-def heavy_hitters(records: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys that hold at least ``share`` of all rows, with their counts.  Each
-    task counts its own rows first, so a frequent key shuffles few rows."""
-    counts = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("records"))
-    return counts.where(F.col("records") >= F.lit(share * records.count()))
+def heavy_hitters(records: DataFrame, key: str, share: float = 0.01, group: str = "_period", tracked: int = TRACKED) -> DataFrame:
+    """Keys that hold at least ``share`` of all rows, with approximate counts.
+
+    Each ``group`` has a sketch of its own, and the sketches are merged.  NULL
+    and blank keys count towards the total only."""
+    text = F.coalesce(F.col(key), F.lit("")).alias(key)
+    sketch = F.expr(f"approx_top_k_accumulate(`{key}`, {tracked})").alias("sketch")
+    per_group = records.select(group, text).groupBy(group).agg(F.count("*").alias("n"), sketch)
+    # One group of all, which an empty table doesn't have.
+    merged = per_group.groupBy(F.lit(0).alias("all")).agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    items = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(1 / share) + 2})")).alias("found"))
+    found = items.select(F.col("found.item").alias(key), F.col("found.count").alias("records"), "n")
+    return found.where((F.col(key) != "") & (F.col("records") >= share * F.col("n"))).drop("n")
 
 
 def approx_top_customers(snapshot: DataFrame, spec: FeedSpec = CANCELLATIONS, share: float = 0.01) -> DataFrame:
     """Phones (normalized, blank excluded) carrying at least ``share`` of all
     snapshot records."""
     p = phone(trim_spaces(spec.phone_field), spec)
-    recs = snapshot.select(F.when(p != "", p).alias("phone"))
-    return heavy_hitters(recs, "phone", share).select("phone", "records")
+    return heavy_hitters(snapshot.select("_period", p.alias("phone")), "phone", share)
 
 
 def approx_distinct_customers_job(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct customers per period and overall."""
-    return approx_distinct_customers(stored_layers(spark, base).curated)
+    return approx_distinct_customers(stored_layers(spark, base).customer_sketches)
 
 
 def approx_amount_quantiles_job(spark: SparkSession, base: str) -> DataFrame:

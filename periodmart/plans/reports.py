@@ -9,6 +9,8 @@ and top-k per period keeps at most k rows per map task before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -495,3 +497,15 @@ def reconcile_amounts(periods: DataFrame, curated: DataFrame, fact: DataFrame, d
         & (F.col("daily_amount") == F.col("channel_amount"))
     )
     return out.select("_period", *parts, balanced.alias("balanced"))
+
+
+def figures(found: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """Reports with their key columns (two at most) as one long table: report,
+    key1, key2, measure and value."""
+    parts = []
+    for report, (df, keys) in found.items():
+        names = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("decimal(38,6)").alias("value")) for c in df.columns if c not in (*keys, "_period")]
+        rows = df.select(F.lit(report).alias("report"), names[0].alias("key1"), names[1].alias("key2"), F.explode(F.array(*values)).alias("v"))
+        parts.append(rows.select("report", "key1", "key2", "v.*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -86,6 +86,11 @@ class StoredLayers:
         out["fact"] = self._read("fact").select(*fact_columns(self.spec))
         return out
 
+    @property
+    def customer_sketches(self) -> DataFrame:
+        """One summary per period, written by the load."""
+        return self._read("customer_sketch")
+
     @property
     def fact(self) -> DataFrame:
         return self.star["fact"]
@@ -102,12 +107,12 @@ def _layer_code_digest() -> str:
     from periodmart.functions import columns
     from periodmart.operators import bronze as b
     from periodmart.operators import cleanse as c
-    from periodmart.operators import dedup, star
+    from periodmart.operators import dedup, sketches, star
     from periodmart.sources import landing
     from periodmart.storage import backfill, warehouse
 
     h = hashlib.sha1()
-    for module in (spec, columns, landing, b, dedup, c, star, backfill, warehouse):
+    for module in (spec, columns, landing, b, dedup, c, star, sketches, backfill, warehouse):
         h.update(inspect.getsource(module).encode("utf-8"))
     return h.hexdigest()[:12]
 

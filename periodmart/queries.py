@@ -11,16 +11,19 @@ that period's partitions when it is given.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.operators import bronze
 from periodmart.operators.star import DIM_COLUMNS, fact_columns
-from periodmart.plans import audits, reports
+from periodmart.plans import audits, customers, dealers, reports, restatements, sharing
 from periodmart.plans.layers import Layers
 from periodmart.plans.stored import StoredLayers, bronze_view, stored_layers
 from periodmart.functions.columns import pct
-from periodmart.session import fresh_folder
+from periodmart.session import as_table, fresh_folder
 from periodmart.sources import landing
 from periodmart.spec import CANCELLATIONS
 from periodmart.storage.backfill import Backfill
@@ -389,3 +392,90 @@ def amount_corrections(spark: SparkSession, base: str) -> DataFrame:
     lay = _feed(spark, base)
     recs = landing.records(lay.lines, lay.catalog)
     return audits.amount_corrections(recs)
+
+
+# ------------------------------------------- dealers and customers
+
+
+def dealer_master(spark: SparkSession, base: str) -> DataFrame:
+    """One stored row per dealer over all periods."""
+    return as_table(dealers.dealer_master(_layers(spark, base).curated), "dealers")
+
+
+def dealer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each dealer's names with their validity and events, as a stored table.
+    ``dealer_events`` gives the events themselves."""
+    curated = _layers(spark, base).curated
+    return as_table(dealers.dealer_history(curated, dealers.name_spans(curated)), "dealer-history")
+
+
+def dealer_events(spark: SparkSession, base: str) -> DataFrame:
+    """Curated events of known dealers with the name valid at the time."""
+    curated = _layers(spark, base).curated
+    return dealers.events_with_names(curated, as_table(dealers.name_spans(curated), "dealer-names"))
+
+
+def dealer_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Dealers with unusual events or amounts, to review before payment."""
+    return dealers.dealer_anomalies(_layers(spark, base).curated)
+
+
+def customers_by_span(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct customers of every span of periods."""
+    lay = _layers(spark, base)
+    return customers.customers_by_span([r[0] for r in lay.periods.collect()], lay.customer_sketches)
+
+
+def repair_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Effect of filling phones from customer codes, per period.  The repaired
+    rows are stored apart from the curated ones."""
+    lay = _layers(spark, base)
+    filled = as_table(customers.with_filled_phones(lay.snapshot), "filled-phones")
+    repaired = as_table(customers.repaired_curated(filled), "repaired")
+    return customers.repair_report(lay.periods, filled, lay.curated, repaired)
+
+
+def retention_outcomes(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
+    """Retained customers per dealer, and those who cancelled soon after."""
+    lay = _layers(spark, base)
+    latest = lay.periods.agg(F.max("_period")).first()[0]
+    last_day = F.last_day(F.to_date(F.lit(latest), "yyyy-MM"))
+    return customers.retention_outcomes(lay.curated, last_day, days)
+
+
+# --------------------------------------------- history and sharing
+
+
+def restatement_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How each load run changed its period's figures."""
+    lay = _layers(spark, base)
+    return restatements.restatement_audit(lay.runs, lay.history)
+
+
+def restore_as_of(spark: SparkSession, base: str, moment: str = "2025-04-10 00:00:00") -> DataFrame:
+    """Facts as they stood at a moment.  The whole star schema of that time is
+    stored in a folder of its own."""
+    lay = _layers(spark, base)
+    stored = {name: as_table(df, f"as-of-{name}") for name, df in restatements.star_as_of(lay.runs, lay.history, moment).items()}
+    return stored["fact"].select(*fact_columns(CANCELLATIONS))
+
+
+def shareable_events(spark: SparkSession, base: str, key: bytes | None = None) -> DataFrame:
+    """Events without personal data, exported by period.  The secret key is
+    taken from $PERIODMART_SHARING_KEY; without one, this export has a key of
+    its own, and its tokens match those of no other."""
+    if key is None:
+        key = os.environ.get("PERIODMART_SHARING_KEY", "").encode() or secrets.token_bytes(32)
+    path = fresh_folder(spark, "shareable")
+    found = sharing.shareable_events(_layers(spark, base).curated, key)
+    found.write.partitionBy("_period").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
+def period_report_pack(spark: SparkSession, base: str, period: str = "2025-03") -> DataFrame:
+    """The monthly reports of one period as one table of figures."""
+    keys = {
+        top_customers: ("phone",), daily_totals: ("event_date",), channel_totals: ("channel",), top_entities: ("tax_id", "entity"),
+        period_kpis: (), key_quality: (), duplicate_keys: ("phone", "event_date"), reconcile_layers: (),
+    }
+    return reports.figures({report.__name__: (report(spark, base, period), names) for report, names in keys.items()})

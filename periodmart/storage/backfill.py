@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from periodmart.functions.columns import phone, trim_spaces
 from periodmart.operators import bronze, cleanse, star
+from periodmart.operators.sketches import customer_sketches
 from periodmart.plans.audits import header_check
 from periodmart.session import as_table, fresh_folder
 from periodmart.sources import landing
 from periodmart.sources.delimited import read_folder
 from periodmart.spec import CANCELLATIONS, EVENT_DATE, FeedSpec
-from periodmart.storage.warehouse import STAR, Warehouse
+from periodmart.storage.warehouse import Warehouse
 
 #: Most load runs of different periods that are applied at the same time.
 RUNS_AT_ONCE = 4
@@ -176,9 +177,9 @@ def store_load(wh: Warehouse, stamped: DataFrame, period: str, run_id: int, spec
     current = replace("current", bronze.current(snapshot, spec))
     curated = replace("curated", cleanse.curate(current, spec))
 
-    tables = star.star(curated, spec)
-    wh.replace_many({name: tables[name] for name in STAR})
-    need = {"dim_date": counts.get["dated"], "dim_customer": counts.get["phoned"]}
-    for name in STAR:
+    tables = {**star.star(curated, spec), "customer_sketch": customer_sketches(curated)}
+    wh.replace_many(tables)
+    need = {"dim_date": counts.get["dated"], "dim_customer": counts.get["phoned"], "customer_sketch": counts.get["phoned"]}
+    for name in tables:
         if not need.get(name, rows):
             wh.empty_partition(name, tables[name], period)

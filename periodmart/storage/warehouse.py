@@ -7,6 +7,7 @@ Layout (all derived from one root)::
     <root>/bronze/current/_period=P/             latest row per raw key
     <root>/silver/curated/_period=P/             typed, flagged, one row per key
     <root>/gold/{dim_date,dim_customer,dim_entity,dim_channel,fact}/_period=P/
+    <root>/gold/customer_sketch/_period=P/       one small summary of the period's phones
     <root>/control/finished_runs/                ledger of completed runs
 
 Writes replace whole partitions with Spark's dynamic partition overwrite,
@@ -39,8 +40,8 @@ LAYERS = {
     "dim_entity": "gold/dim_entity",
     "dim_channel": "gold/dim_channel",
     "fact": "gold/fact",
+    "customer_sketch": "gold/customer_sketch",
 }
-STAR = ("dim_date", "dim_customer", "dim_entity", "dim_channel", "fact")
 LEDGER = "control/finished_runs"
 
 
@@ -167,7 +168,8 @@ class Warehouse:
         rows = self.spark.createDataFrame([(r,) for r in ids], "run_id long").withColumn(
             "finished_at", F.current_timestamp()
         )
-        rows.write.mode("append").parquet(f"{self.root}/{LEDGER}")
+        with self._lock:  # Appends to one folder would remove each other's staged files.
+            rows.write.mode("append").parquet(f"{self.root}/{LEDGER}")
 
     def loaded_files(self) -> DataFrame | None:
         """Files of the feed tables that were loaded; None for a new warehouse."""

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from periodmart.operators.sketches import customer_sketches
 from periodmart.plans import approx, forecast
 from periodmart.plans.layers import Layers
 
@@ -20,7 +21,7 @@ def test_distinct_customers_within_three_percent(lay):
     phones = lay.curated.where("phone IS NOT NULL AND phone <> ''")
     exact = {r[0]: r[1] for r in phones.groupBy("_period").agg(F.count_distinct("phone")).collect()}
     exact[None] = phones.select("phone").distinct().count()
-    got = {r[0]: r[1] for r in approx.approx_distinct_customers(lay.curated).collect()}
+    got = {r[0]: r[1] for r in approx.approx_distinct_customers(customer_sketches(lay.curated)).collect()}
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.03 * v, (k, got[k], v)
@@ -52,12 +53,15 @@ def test_heavy_hitters_match_exact_counts(lay):
         assert exact[k] >= 0.009 * total and abs(v - exact[k]) <= 0.001 * total
 
 
-def test_heavy_hitters_sampled_path(spark):
+def test_heavy_hitters_from_merged_sketches(spark):
     # Made-up keys: one holds 5% of rows, one 2%, the rest are spread thin.
-    rows = [("hot",)] * 5000 + [("warm",)] * 2000 + [(f"k{i % 9000}",) for i in range(93000)]
-    df = spark.createDataFrame(rows, "phone string")
-    got = {r.phone: r.records for r in approx.heavy_hitters(df, "phone", 0.01).collect()}
-    assert got == {"hot": 5000, "warm": 2000}
+    rows = [("hot",)] * 5000 + [("warm",)] * 2000 + [(f"k{i % 9000}",) for i in range(90000)] + [(None,)] * 1500 + [("",)] * 1500
+    df = spark.createDataFrame(rows, "phone string").withColumn("part", F.monotonically_increasing_id() % 7)
+    found = approx.heavy_hitters(df, "phone", 0.01, group="part")
+    got = {r.phone: r.records for r in found.collect()}
+    assert set(got) == {"hot", "warm"} and abs(got["hot"] - 5000) <= 100 and abs(got["warm"] - 2000) <= 100
+    assert "hashpartitioning(phone" not in found._jdf.queryExecution().toString()
+    assert approx.heavy_hitters(df.limit(0), "phone", group="part").collect() == []
 
 
 def test_forecast_matches_least_squares(lay):
