@@ -26,6 +26,7 @@ from periodmart.functions.columns import pct
 from periodmart.session import as_table, fresh_folder
 from periodmart.sources import landing
 from periodmart.spec import CANCELLATIONS
+from periodmart.storage import consolidated
 from periodmart.storage.backfill import Backfill
 from periodmart.storage.drills import StopAt, run_with_stops
 from periodmart.storage.warehouse import Warehouse
@@ -479,3 +480,18 @@ def period_report_pack(spark: SparkSession, base: str, period: str = "2025-03")
         period_kpis: (), key_quality: (), duplicate_keys: ("phone", "event_date"), reconcile_layers: (),
     }
     return reports.figures({report.__name__: (report(spark, base, period), names) for report, names in keys.items()})
+
+
+ACTIVATIONS = consolidated.ReportSpec("activations", customer="user_id", time="ts", channel="event_type", amount="value")
+
+
+def consolidate_feeds(spark: SparkSession, base: str, period: str = "2024-01") -> DataFrame:
+    """Events and amount of the cancellations and of a second report, which
+    the ``events`` table delivers for ``period``."""
+    lay = _layers(spark, base)
+    wh = Warehouse(spark, fresh_folder(spark, "consolidated"))
+    consolidated.load_report(wh, spark.read.parquet(f"{base}/events.parquet"), period, ACTIVATIONS)
+    # Curated rows are the facts, with the channel's name instead of its key.
+    facts = lay.curated.withColumnRenamed("phone", "customer")
+    consolidated.store_facts(wh, "cancellations", facts, [r[0] for r in lay.periods.collect()])
+    return consolidated.totals_by_source(wh.read(consolidated.FACTS))
