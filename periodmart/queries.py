@@ -492,6 +492,6 @@ def consolidate_feeds(spark: SparkSession, base: str, period: str = "2024-01") -
     wh = Warehouse(spark, fresh_folder(spark, "consolidated"))
     consolidated.load_report(wh, spark.read.parquet(f"{base}/events.parquet"), period, ACTIVATIONS)
     # Curated rows are the facts, with the channel's name instead of its key.
-    facts = lay.curated.withColumnRenamed("phone", "customer")
+    facts = lay.curated.drop("customer").withColumnRenamed("phone", "customer")
     consolidated.store_facts(wh, "cancellations", facts, [r[0] for r in lay.periods.collect()])
     return consolidated.totals_by_source(wh.read(consolidated.FACTS))
