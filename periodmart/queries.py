@@ -29,6 +29,7 @@ from periodmart.spec import CANCELLATIONS
 from periodmart.storage import consolidated
 from periodmart.storage.backfill import Backfill
 from periodmart.storage.drills import StopAt, run_with_stops
+from periodmart.storage.guarded import guarded_load as load_guarded
 from periodmart.storage.warehouse import Warehouse
 
 
@@ -495,3 +496,9 @@ def consolidate_feeds(spark: SparkSession, base: str, period: str = "2024-01") -
     facts = lay.curated.drop("customer").withColumnRenamed("phone", "customer")
     consolidated.store_facts(wh, "cancellations", facts, [r[0] for r in lay.periods.collect()])
     return consolidated.totals_by_source(wh.read(consolidated.FACTS))
+
+
+def guarded_load(spark: SparkSession, base: str, least_share: float = 0.5) -> DataFrame:
+    """Load all deliveries in order but hold back faulty ones; one row each."""
+    files, lines, _ = landing.read_feed(spark, base)
+    return load_guarded(files, lines, Warehouse(spark, fresh_folder(spark, "guarded")), least_share)
