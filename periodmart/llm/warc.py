@@ -11,15 +11,28 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|svg|head)\b.*?</\1\s*>")
-TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
-BREAK = re.compile(r"(?i)<(?:/?(?:p|div|li|ul|ol|tr|table|h[1-6]|section|article|nav|header|footer|blockquote|pre)\b[^>]*|br\s*/?)>")
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+#: Elements whose content a reader doesn't see.
+HIDDEN = ("script", "style", "noscript", "template", "svg", "head")
+#: Elements that stand on lines of their own.
+BLOCKS = {
+    "p", "div", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "section", "article",
+    "nav", "header", "footer", "blockquote", "pre", "br",
+}
+TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9]*)|[/!?])")
+CLOSING = {name: re.compile(rf"</{name}(?![\w-])", re.I) for name in (*HIDDEN, "title")}
+TITLE = re.compile(r"<title(?![\w-])", re.I)
+#: Numeric character references too long to name a character.
+ENDLESS = re.compile(r"&#[0-9]{20,};?")
+CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+LENGTH = re.compile("[0-9]{1,18}")
+STEP = 1 << 16
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 RECORD = (
@@ -39,12 +52,100 @@ def headers(block: bytes) -> dict[str, str]:
     return fields
 
 
+def visible(page: str) -> Iterator[str]:
+    """The parts of a page outside its tags, comments and hidden elements, with
+    a line break for each tag of a block.
+
+    One pass, whatever the page holds: an open comment hides the rest, a tag
+    without an end is text, and so is what follows a hidden element that is
+    never closed.
+    """
+    at, unclosed = 0, set()
+    while tag := TAG.search(page, at):
+        yield page[at : tag.start()]
+        comment, closing, name = tag.groups()
+        at = page.find("-->" if comment else ">", tag.end())
+        if at < 0:
+            if not comment:
+                yield page[tag.start() :]
+            return
+        at += 3 if comment else 1
+        name = (name or "").lower()
+        if name in BLOCKS:
+            yield "\n"
+        elif name in HIDDEN and not closing and name not in unclosed:
+            if end := CLOSING[name].search(page, at):
+                yield " "
+                at = end.start()
+            else:
+                unclosed.add(name)
+    yield page[at:]
+
+
+def unescaped(text: str) -> str:
+    return html.unescape(ENDLESS.sub("\ufffd", text))
+
+
 def plain_text(page: str) -> str:
     """Visible text of a page, a line for each block."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page))))
+    text = unescaped("".join(visible(page)))
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
+def page_title(page: str) -> str | None:
+    """Content of the first title element; None without a whole one."""
+    opening = TITLE.search(page)
+    start = page.find(">", opening.end()) + 1 if opening else 0
+    closing = CLOSING["title"].search(page, start) if start else None
+    return " ".join(unescaped(page[start : closing.start()]).split()) if closing else None
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """A body without the size lines of chunked transfer; as it is if it has
+    none.  Of a body that breaks off, what is there."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts or CHUNK.match(body) else body
+
+
+def inflated(body: bytes) -> bytes:
+    """A gzip or deflate body unpacked, up to where it is damaged; as it is if
+    it isn't packed."""
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        parts, at, unpack = [], 0, zlib.decompressobj(form)
+        # In steps, so that damage costs only what follows it.
+        while at < len(body):
+            step = body[at : at + STEP]
+            try:
+                parts.append(unpack.decompress(step))
+            except zlib.error:
+                break
+            at += len(step) - len(unpack.unused_data)
+            if unpack.eof:
+                unpack = zlib.decompressobj(form)
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def content_of(payload: bytes, fields: dict[str, str]) -> bytes:
+    """The page's bytes without the codings that the HTTP headers name.  A body
+    in another coding than gzip and deflate is empty, unless it is text."""
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        payload = joined_chunks(payload)
+    for coding in reversed(fields.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            payload = inflated(payload)
+        elif coding.strip() not in ("", "identity") and b"\0" in payload:
+            payload = b""
+    return payload
+
+
 def _record(kind: str, own_id: str, other_id: str, source: dict[str, str], http: str, content: str) -> dict:
     body = content.encode()
     digest = "sha256:" + hashlib.sha256(body).hexdigest()
@@ -77,17 +178,17 @@ def derivatives(response: bytes | None) -> list[dict]:
     source = headers(head)
     if source.get("warc-type") != "response":
         return []
-    if source.get("content-length", "").isdigit():
+    if LENGTH.fullmatch(source.get("content-length", "")):
         block = block[: int(source["content-length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
     fields = headers(http)
-    named = CHARSET.search(fields.get("content-type", "")) or CHARSET.search(payload[:2048].decode("latin-1"))
+    body = content_of(payload, fields)
+    named = CHARSET.search(fields.get("content-type", "")) or CHARSET.search(body[:2048].decode("latin-1"))
     try:
-        page = payload.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
-        page = payload.decode("utf-8", "replace")
+        page = body.decode(named[1] if named else "utf-8", "replace")
+    except (LookupError, ValueError):
+        page = body.decode("utf-8", "replace")
     text = plain_text(page)
-    title = TITLE.search(page)
     whole = hashlib.sha256(response).hexdigest()
     first, second = (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{whole} {kind}')}>" for kind in ("metadata", "conversion"))
     said = source.get("warc-payload-digest")
@@ -96,7 +197,7 @@ def derivatives(response: bytes | None) -> list[dict]:
         **{f"http-{k}": v for k, v in fields.items()},
         "payload-digest": said,
         "payload-digest-holds": said and said.startswith("sha256:") and str(said[7:] == hashlib.sha256(payload).hexdigest()).lower(),
-        "title": title and " ".join(html.unescape(title[1]).split()),
+        "title": page_title(page),
         "text-length": str(len(text)),
     }
     content = "".join(f"{k}: {v}\r\n" for k, v in facts.items() if v)
@@ -109,7 +210,8 @@ def derive(responses: DataFrame, name: str = "record") -> DataFrame:
 
     The column ``name`` holds each record's bytes; others are ignored.  Null
     and other records give none, an empty page gives an empty text, and
-    repeated responses give repeated records.  ``record`` is the whole new
+    repeated responses give repeated records.  The time a page takes grows with
+    its length only, however broken its tags are.  ``record`` is the whole new
     record without its last line break.
     """
 
