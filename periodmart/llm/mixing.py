@@ -2,7 +2,9 @@
 
 Words are summed per source, each source's target gives a repetition rate,
 and each document is taken floor(rate) times plus one further time with the
-probability of the rate's fraction, drawn from a hash of its id.
+probability of the rate's fraction, drawn from a hash of its id and a seed.
+Of several seeds, each source uses the one whose draws come nearest its target,
+so that a few long documents cannot carry it far away.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from periodmart.llm.tables import numbered, settled, stored, word_count
 
-DRAW_BINS = 4096
+SEEDS = 32
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
@@ -46,43 +48,31 @@ def targets(weighted: DataFrame, volume: float, most: float) -> DataFrame:
     return weighted.withColumn("target", target.cast("double"))
 
 
-def draw(doc_id: Column, seed: int) -> Column:
+def draw(doc_id: Column, seed: Column) -> Column:
     """A number in [0, 1) that depends on the id and the seed only."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(1 << 53))
-
-
-def rates(sized: DataFrame, weighted: DataFrame, volume: float, most: float, seed: int) -> DataFrame:
-    """Per source: its target, whole copies and the cut below which a
-    document's draw earns it one more copy.
-
-    The cut is the rate's fraction, moved to the nearest point of the draws
-    at which the copied words meet the source's target.  So a few long
-    documents cannot carry a source far from its target.
-    """
-    goal = targets(weighted, volume, most)
-    rate = F.when(F.col("source_size") > 0, F.least(F.lit(most), F.col("target") / F.col("source_size"))).otherwise(0.0)
-    goal = goal.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate))
-    bins = sized.groupBy("source", F.floor(draw(F.col("doc_id"), seed) * DRAW_BINS).alias("bin")).agg(
-        F.sum("size").alias("words")
-    )
-    by_source = bins.groupBy(F.col("source").alias("s")).agg(
-        F.array_sort(F.collect_list(F.struct("bin", "words"))).alias("bins")
-    )
-    step = lambda acc, x: F.struct(
-        (acc["sum"] + x["words"]).alias("sum"),
-        F.when(F.abs(acc["sum"] + x["words"] - F.col("extra")) < acc["off"], F.abs(acc["sum"] + x["words"] - F.col("extra")))
-        .otherwise(acc["off"]).alias("off"),
-        F.when(F.abs(acc["sum"] + x["words"] - F.col("extra")) < acc["off"], x["bin"] + 1)
-        .otherwise(acc["cut"]).alias("cut"),
-    )
-    start = F.struct(F.lit(0).cast("long").alias("sum"), F.col("extra").alias("off"), F.lit(0).cast("long").alias("cut"))
-    cut = F.aggregate("bins", start, step)["cut"]
-    cut = F.when(F.col("part") > 0, cut / F.lit(float(DRAW_BINS))).otherwise(0.0)
-    return (
-        goal.withColumn("extra", F.col("part") * F.col("source_size"))
-        .join(by_source, F.col("source").eqNullSafe(F.col("s")))
-        .select(F.col("source").alias("of_source"), "source_size", "target", "whole", cut.alias("cut"))
+    return F.shiftrightunsigned(F.xxhash64(seed, doc_id), 11) / F.lit(float(1 << 53))
+
+
+def rates(goal: DataFrame, most: float) -> DataFrame:
+    """Per source: its target, the whole copies of each document, and the
+    fraction that is the probability of one more."""
+    size = F.col("source_size")
+    rate = F.when(size > 0, F.least(F.lit(most), F.col("target") / size)).otherwise(0.0)
+    return goal.select(F.col("source").alias("of_source"), "source_size", "target", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part"))
+
+
+def best_seeds(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """The seed for each source, of SEEDS from ``seed`` on, whose further copies
+    hold nearest the words that the fraction asks for."""
+    taken = [
+        F.sum(F.when(draw(F.col("doc_id"), F.lit(seed + n)) < F.col("part"), F.col("size")).otherwise(0)).alias(f"taken_{n}")
+        for n in range(SEEDS)
+    ]
+    tried = sized.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).groupBy("source").agg(
+        F.first(F.col("part") * F.col("source_size")).alias("wanted"), *taken
     )
+    off = F.array(*[F.struct(F.abs(F.col(f"taken_{n}") - F.col("wanted")), F.lit(seed + n).alias("seed")) for n in range(SEEDS)])
+    return tried.select("source", F.array_min(off)["seed"].alias("seed"))
 
 
 def _plan(
@@ -91,9 +81,15 @@ def _plan(
     """The documents' sizes and the plan of their sources."""
     sized = settled(docs.select("doc_id", "source", word_count.asNondeterministic()("text").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    # As a table, the plan has a known size, and Spark can spare the documents
+    # As tables, the plans have a known size, and Spark can spare the documents
     # a shuffle by source.
-    return sized, stored(rates(sized, cyclic_weights(sources, cycle), volume, most, seed), "mix")
+    plan = stored(rates(targets(cyclic_weights(sources, cycle), volume, most), most), "mix")
+    seeds = best_seeds(sized, plan, seed)
+    return sized, stored(plan.join(seeds, F.col("of_source").eqNullSafe(F.col("source"))).drop("source"), "mix")
+
+
+def _times(doc_id: Column) -> Column:
+    return F.col("whole") + (draw(doc_id, F.col("seed")) < F.col("part")).cast("long")
 
 
 def copies(
@@ -108,9 +104,8 @@ def copies(
     doc_id, source, size, source_size, target and copies.
     """
     sized, plan = _plan(docs, cycle, volume, most, seed)
-    times = F.col("whole") + (draw(F.col("doc_id"), seed) < F.col("cut")).cast("long")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "source", "size", "source_size", "target", times.alias("copies")
+        "doc_id", "source", "size", "source_size", "target", _times(F.col("doc_id")).alias("copies")
     )
 
 
@@ -120,7 +115,6 @@ def mix(
     """The mixed documents: each row of ``docs``, with all of its columns, as
     often as :func:`copies` says."""
     _, plan = _plan(docs, cycle, volume, most, seed)
-    times = F.col("whole") + (draw(F.col("row.doc_id"), seed) < F.col("cut")).cast("long")
     rows = docs.select(F.struct("*").alias("row"))
-    taken = rows.join(plan, F.col("row.source").eqNullSafe(F.col("of_source"))).select("row", times.alias("times"))
+    taken = rows.join(plan, F.col("row.source").eqNullSafe(F.col("of_source"))).select("row", _times(F.col("row.doc_id")).alias("times"))
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("row.*")
