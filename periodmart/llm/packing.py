@@ -179,13 +179,17 @@ def pack(
     by_part = cut.groupBy("length", "part").count()
     counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("count").alias("n")).collect()}
 
-    places, first = [], 0
+    # Sequences of one context size stand in a row, whole pieces before tails.
+    tails = patterns({k: v for k, v in counts.items() if k not in tiers}, tiers[0])
+    places, origins, first = [], {}, 0
     for tier in tiers:
+        origins[tier] = first
         if counts.get(tier):
             places.append((tier, 0, counts[tier], first, 0))
             first += counts[tier]
-    tails = patterns({k: v for k, v in counts.items() if k not in tiers}, tiers[0])
-    places += slots(tails, first)
+        if tier == tiers[0]:
+            places += slots(tails, first)
+            first += sum(times for times, _ in tails)
 
     before = F.sum("count").over(_earlier_parts())
     starts = by_part.select(
@@ -207,13 +211,11 @@ def pack(
     )
     context = F.when(F.col("length").isin(*tiers), F.col("length")).otherwise(tiers[0])
     sequence = F.col("place.sequence") + F.col("at") - F.col("place.rank")
-    # Sequences of one context size are numbered in a row from here.
-    origin = F.create_map(*[F.lit(x) for p in places if p[0] in tiers for x in (p[0], p[3])]) if first else None
-    own = F.coalesce(origin[F.col("length")], F.lit(first)) if first else F.lit(0)
+    origin = F.create_map(*[F.lit(x) for pair in origins.items() for x in pair])
     return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         sequence.alias("sequence_id"), F.col("place.offset").alias("offset"), context.alias("context"),
-        F.floor((sequence - own) * context / step_tokens).alias("step"),
+        F.floor((sequence - origin[context]) * context / step_tokens).alias("step"),
     )
 
 

@@ -3,10 +3,12 @@ tables with odd rows.  All texts here are made up for the tests."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -125,6 +127,11 @@ def test_packing_places_each_token_once(docs, rows, empty):
         ends[r.sequence_id] += r.length
         assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
     assert max(ends.values()) <= 2048
+    steps, last = Counter(), {}
+    for context, step, _ in {(r.context, r.step, r.sequence_id) for r in packing.pack(docs, step_tokens=4096).collect()}:
+        steps[context, step] += context
+        last[context] = max(step, last.get(context, 0))
+    assert all(n == 4096 or step == last[context] for (context, step), n in steps.items())
     assert packing.pack(empty).count() == 0
 
 
@@ -140,7 +147,16 @@ def test_mix_meets_targets(spark, empty):
         target[r.source] = r.target
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1
     assert all(t <= 2 * size[s] + 1e-6 and abs(taken[s] - t) < 0.05 * t for s, t in target.items())
+    for source in "abc":
+        words_of, rate = size[source], target[source] / size[source]
+        held = [r for r in found if r.source == source]
+        assert {r.copies for r in held} <= {int(rate), int(rate) + (rate % 1 > 0)}
+        assert all(r.source_size == words_of for r in held)
+        # The probability of a further copy is the rate's fraction.
+        assert abs(np.mean([r.copies - int(rate) for r in held]) - rate % 1) < 0.1
     assert mixing.mix(many).count() == sum(r.copies for r in found)
+    odd = many.select("doc_id", "text", F.when(F.col("source") != "c", F.col("source")).alias("source"))
+    assert {(r.source, r.copies) for r in mixing.copies(odd).collect()} >= {(None, 1), (None, 2)}
     assert mixing.copies(empty).count() == 0 and mixing.mix(empty).count() == 0
 
 
@@ -208,6 +224,30 @@ def test_crawl_derivatives(spark):
     assert again["warc-concurrent-to"] == found["metadata"].record_id
 
 
+def test_pages_with_broken_tags_take_linear_time():
+    start = time.process_time()
+    for part in ("<svg>", "<!--", "<title>", "<a ", "</svg", "<script>x", "<"):
+        page = part * (1_000_000 // len(part))
+        warc.plain_text(page)
+        warc.page_title(page)
+    assert time.process_time() - start < 20
+    assert warc.plain_text("a<p>b<!-- c --> d<ScRipt>x</script >e<br/>f < g &amp; <b") == "a\nb d e\nf < g & <b"
+    assert warc.plain_text("x &#" + "9" * 5000 + "; <!-- open") == "x \ufffd"
+
+
+def test_coded_bodies_are_decoded():
+    page = b"<p>hello world</p>" * 20_000
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(page[i : i + 700]), page[i : i + 700]) for i in range(0, len(page), 700)) + b"0\r\n\r\n"
+    coded = lambda body, coding: warc.content_of(body, {"content-encoding": coding})
+    assert warc.content_of(chunked, {"transfer-encoding": "chunked"}) == page
+    assert coded(gzip.compress(page) * 2, "gzip") == page * 2
+    assert coded(zlib.compress(page), "deflate") == coded(zlib.compress(page)[2:-4], "deflate") == page
+    assert coded(page, "gzip") == coded(page, "br") == page and coded(b"\0\1", "br") == b""
+    noise = random.Random(7).randbytes(300_000)
+    damaged = coded(gzip.compress(noise)[:200_000] + b"\xff" * 1000, "gzip")
+    assert damaged and noise.startswith(damaged[:100_000])
+
+
 def test_nearest_licence_file_is_inherited(spark):
     files = [
         (1, "r/LICENSE", "Released under the MIT License."), (2, "r/a/x.py", "code"), (3, "r/a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
