@@ -1,7 +1,7 @@
 """Find the licence of every file in a tree.
 
-Licence files and headers are matched to known notices by the cosine of their
-TF-IDF vectors.  A file without a notice takes the licence of the nearest
+Licence files and headers are matched to whole notices by the cosine of their
+TF-IDF vectors, wherever lines break and whatever marks their comments.  A file without a notice takes the licence of the nearest
 directory above it that has a licence file.
 """
 
@@ -12,33 +12,24 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periodmart.llm.notices import NOTICES
 from periodmart.llm.tables import byte_texts, settled
 
-#: Short notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD 3-Clause license.",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-}
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 TERM = re.compile(rb"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 MARK = re.compile(rb"(?i)licen[sc]e|spdx|copyright")
+#: A tag that names a file's licence, or an expression of several.
+TAG = re.compile(rb"(?i)spdx-license-identifier:[ \t]*([(\w][\w.+()-]*(?:[ \t]+(?:and|or|with)[ \t]+[(\w][\w.+()-]*)*)")
 LEAST_COSINE = 0.8
 
 
-def terms(line: bytes) -> Counter:
-    return Counter(TERM.findall(line.lower()))
+def terms(text: bytes) -> list[bytes]:
+    return TERM.findall(text.lower())
 
 
 def document_frequencies(texts: DataFrame, vocabulary: set[bytes]) -> tuple[int, dict[bytes, int]]:
@@ -58,46 +49,81 @@ def document_frequencies(texts: DataFrame, vocabulary: set[bytes]) -> tuple[int,
     return found.pop(b"", 0), found
 
 
+class Notice:
+    """A notice's TF-IDF vector, its length in terms, and the numbers in it,
+    which tell versions apart."""
+
+    def __init__(self, license: str, numbers: np.ndarray, weights: np.ndarray, versions: set[int]):
+        self.license, self.length, self.versions = license, len(numbers), versions
+        self.vector = np.bincount(numbers, minlength=len(weights)) * weights
+        self.vector /= np.linalg.norm(self.vector)
+
+
 class Matcher:
-    """Cosine of a line's TF-IDF vector with each notice."""
+    """Finds a text's notice among known ones."""
 
-    def __init__(self, notices: dict[str, str], texts: int, holding: dict[bytes, int]):
+    def __init__(self, notices: list[tuple[str, str]], texts: int, holding: dict[bytes, int]):
         weigh = lambda term: math.log((1 + texts) / (1 + holding.get(term, 0))) + 1
-        self.vectors = {}
-        vocabulary = {t for notice in notices.values() for t in terms(notice.encode())}
-        self.weights = {t: weigh(t) for t in vocabulary}
+        split = [terms(notice.encode()) for _, notice in notices]
+        self.number = {t: n for n, t in enumerate(sorted({t for own in split for t in own}))}
+        self.weights = np.array([weigh(t) for t in self.number])
         self.unknown = math.log(1 + texts) + 1
-        for name, notice in notices.items():
-            self.vectors[name] = self.vector(notice.encode())
-
-    def vector(self, line: bytes) -> dict[bytes, float]:
-        raw = {t: n * self.weights.get(t, self.unknown) for t, n in terms(line).items()}
-        norm = math.sqrt(sum(w * w for w in raw.values())) or 1.0
-        return {t: w / norm for t, w in raw.items()}
+        self.notices = [
+            Notice(license, np.array([self.number[t] for t in own]), self.weights, {self.number[t] for t in own if re.search(rb"[0-9]", t)})
+            for (license, _), own in zip(notices, split, strict=True)
+        ]
 
     def best(self, text: bytes) -> tuple[str, float] | None:
-        """The notice closest to any marked line of the text."""
-        found = None
-        for line in text.split(b"\n") if MARK.search(text) else ():
-            if MARK.search(line):
-                own = self.vector(line)
-                for name, notice in self.vectors.items():
-                    score = sum(w * own.get(t, 0.0) for t, w in notice.items())
-                    if found is None or score > found[1]:
-                        found = (name, score)
-        return found if found and found[1] >= LEAST_COSINE else None
-
-
-def scan(files: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+        """Licence and cosine of the first notice in the text; of several that
+        match there, the closest.  A licence tag is certain.
+
+        A notice is compared with passages of its own length.  Sums over the
+        text bound all their cosines from above, so few are computed.
+        """
+        if not MARK.search(text):
+            return None
+        if tag := TAG.search(text):
+            return tag[1].decode(), 1.0
+        extra: dict[bytes, int] = {}
+        known = len(self.number)
+        numbers = np.array([self.number[t] if t in self.number else known + extra.setdefault(t, len(extra)) for t in terms(text)], np.int64)
+        weights = np.concatenate((self.weights, np.full(len(extra), self.unknown)))
+        sums = lambda values: np.concatenate(([0.0], np.cumsum(values)))
+        squares = sums(weights[numbers] ** 2)
+        found: list[tuple[int, int, float, str]] = []
+        for notice in self.notices:
+            shares = np.where(numbers < known, notice.vector[np.minimum(numbers, known - 1)], 0.0)
+            products = sums(shares * weights[numbers])
+            length = min(notice.length, len(numbers))
+            bound = (products[length:] - products[:-length]) / np.sqrt(squares[length:] - squares[:-length])
+            # The most promising passage of each stretch of starts.
+            likely = np.flatnonzero(bound >= LEAST_COSINE)
+            stretch = likely // max(1, notice.length // 4)
+            order = np.lexsort((-bound[likely], stretch))
+            for start in likely[order[np.unique(stretch[order], return_index=True)[1]]].tolist():
+                own, times = np.unique(numbers[start : start + length], return_counts=True)
+                cosine = (products[start + length] - products[start]) / np.linalg.norm(times * weights[own])
+                if cosine >= LEAST_COSINE and notice.versions <= set(own.tolist()):
+                    found.append((start, start + length, float(cosine), notice.license))
+        if not found:
+            return None
+        end = min(found)[1]
+        _, _, cosine, license = max((f for f in found if f[0] < end), key=lambda f: f[2])
+        return license, cosine
+
+
+def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Licence of each file, and how it was found.
 
     ``files`` needs file_id, path and text; other columns are ignored.
     ``found_in`` is "file" for an own notice, "directory" for an inherited one
     and null, with a null license, without any.  Null texts have no notice, a
     null path inherits nothing.  Of several licence files in a directory the
-    closest match counts, then the first by name.
+    closest match counts, then the first by name.  Repeated rows are scanned
+    alike, texts of any length as a whole, and an empty table gives an empty
+    result.  ``notices`` are pairs of a licence's name and the wording to find.
     """
-    vocabulary = {t for notice in notices.values() for t in terms(notice.encode())}
+    vocabulary = {t for _, notice in notices for t in terms(notice.encode())}
     matcher = Matcher(notices, *document_frequencies(files, vocabulary))
 
     def match(texts: pa.Array) -> pa.Array:

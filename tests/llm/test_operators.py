@@ -258,3 +258,34 @@ def test_nearest_licence_file_is_inherited(spark):
         1: ("MIT", "file"), 2: ("MIT", "directory"), 3: ("Apache-2.0", "file"), 4: ("Apache-2.0", "directory"),
         5: (None, None), 6: ("CC-BY-NC-4.0", "file"), 7: (None, None),
     }
+
+
+def test_whole_notices_are_recognised():
+    matcher = licenses.Matcher(licenses.NOTICES, 1000, {b"the": 900, b"of": 800, b"license": 50})
+    commented = lambda text, mark: "\n".join(mark + " " + " ".join(text.split()[i : i + 9]) for i in range(0, len(text.split()), 9))
+    notice = lambda name, at: [text for license, text in licenses.NOTICES if license == name][at]
+    found = lambda text: (matcher.best(text.encode()) or (None,))[0]
+    # Made-up files that carry real notices in the layouts in which they occur.
+    assert found("// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note\nint x;") == "GPL-2.0-only WITH Linux-syscall-note"
+    assert found("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */") == "(MIT OR Apache-2.0)"
+    assert found("MIT License\n\nCopyright (c) 2020 A. Person\n\n" + notice("MIT", 3)) == "MIT"
+    bsd = "Copyright (c) 2011, Some Company\nAll rights reserved.\n\n"
+    owned = notice("BSD-3-Clause", 0).replace("the copyright holder nor", "Some Company nor")
+    assert found(bsd + owned.replace("met: ", "met:\n\n* ")) == "BSD-3-Clause"
+    assert found(bsd + notice("BSD-2-Clause", 0)) == "BSD-2-Clause"
+    header = notice("GPL-3.0-or-later", 0)
+    assert found("#!/usr/bin/env python\n# Copyright 2015 A. Person\n#\n" + commented(header, "#") + "\nimport os") == "GPL-3.0-or-later"
+    rest = " The licenses for most software are designed to take away your freedom to share and change it." * 30
+    assert found(notice("GPL-3.0", 1) + rest + "\nHow to apply these terms\n" + header) == "GPL-3.0"
+    assert found("/*\n" + commented(notice("MPL-2.0", 1), " *") + "\n */") == "MPL-2.0"
+    assert found(commented(notice("Apache-2.0", 1), "//")) == "Apache-2.0"
+    assert found(notice("LGPL-2.1-or-later", 0)) == "LGPL-2.1-or-later"
+    for text in ("She renewed her driving license in May.", "Released under the Artistic License.", "Copyright law of 1976", "license " * 500):
+        assert found(text) is None
+
+
+def test_licences_of_repeated_and_missing_rows(spark):
+    schema = "file_id long, path string, text string, license string"
+    files = spark.createDataFrame([(1, "a/LICENSE", "Released under the MIT License.", "x")] * 2 + [(2, "a/b", None, "y")], schema)
+    assert sorted((r.file_id, r.license) for r in licenses.scan(files).collect()) == [(1, "MIT"), (1, "MIT"), (2, "MIT")]
+    assert licenses.scan(files.limit(0)).count() == 0
