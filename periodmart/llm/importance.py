@@ -24,8 +24,6 @@ TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
 #: N-grams of average weight that a text counts in addition, so that a few
 #: words cannot decide about a document.
 PRIOR = 20
-#: Weight of the log ratio against the Gumbel noise.
-SHARPNESS = 100.0
 HELD_OUT = 5
 
 
@@ -92,6 +90,30 @@ def best_cut(scores: list[float], good: list[bool]) -> float:
     return float((ranked[max(at - 1, 0)] + ranked[min(at, len(ranked) - 1)]) / 2)
 
 
+def log_odds_scale(scores: list[float], good: list[bool]) -> float:
+    """By how much the log odds of good text rise with the score: the slope of
+    a logistic fit in which both kinds weigh alike.  It makes a score the
+    logarithm of an importance weight."""
+    if not any(good) or all(good):
+        return 1.0
+    is_good, score = np.array(good), np.array(scores)
+    count = np.where(is_good, is_good.sum(), (~is_good).sum())
+    # One made-up text of the other kind keeps the slope finite.
+    wanted = np.where(is_good, (count + 1) / (count + 2), 1 / (count + 2))
+    spread = score.std() or 1.0
+    terms = np.column_stack([(score - score.mean()) / spread, np.ones(len(score))])
+    fit = np.zeros(2)
+    for _ in range(50):
+        likely = 1 / (1 + np.exp(-np.clip(terms @ fit, -30, 30)))
+        slope = terms.T @ ((wanted - likely) / count)
+        bend = (terms * (likely * (1 - likely) / count)[:, None]).T @ terms + 1e-9 * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        fit += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(max(fit[0], 0.0) / spread)
+
+
 def kth_largest(rows: DataFrame, name: str, k: int) -> float:
     """The k-th largest value of a column, by counts in ever finer bins."""
     low, high = rows.agg(F.min(name), F.max(name)).first()
@@ -145,8 +167,9 @@ def resample(docs: DataFrame, labels: DataFrame, most_labels: int = 100_000, see
     scored = settled(docs.select("doc_id", weight("text").alias("log_weight")))
     judged = scored.join(F.broadcast(sample.where(held_out)), F.col("doc_id") == F.col("of"))
     judged = judged.groupBy("of").agg(F.first("log_weight"), F.first("is_quality")).collect()
-    cut = best_cut([r[1] for r in judged], [r[2] for r in judged])
-    key = SHARPNESS * F.col("log_weight") + gumbel(F.col("doc_id"), seed)
+    known_scores, known_good = [r[1] for r in judged], [r[2] for r in judged]
+    cut = best_cut(known_scores, known_good)
+    key = log_odds_scale(known_scores, known_good) * F.col("log_weight") + gumbel(F.col("doc_id"), seed)
     size = scored.where(F.col("log_weight") >= cut).count()
     least = kth_largest(scored.select(key.alias("key")), "key", size)
 

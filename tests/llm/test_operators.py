@@ -195,6 +195,16 @@ def test_classifier_on_held_out_labels(spark, data_dir):
     assert importance.resample(tables[0].limit(0), tables[1]).count() == 0
 
 
+def test_sampling_weights_are_log_odds():
+    draw = np.random.default_rng(5)
+    scores = draw.normal(size=40_000)
+    good = draw.random(40_000) < 1 / (1 + np.exp(-3 * scores))
+    assert abs(importance.log_odds_scale(scores.tolist(), good.tolist()) - 3) < 0.2
+    assert importance.log_odds_scale([], []) == importance.log_odds_scale([1.0], [True]) == 1.0
+    assert 0 < importance.log_odds_scale([0.0, 1.0], [False, True]) < 100
+    assert importance.log_odds_scale([1.0, 1.0], [False, True]) < 1e-6
+
+
 @pytest.mark.parametrize("block_bytes", [vectors.BLOCK_BYTES, 1 << 17])
 def test_vector_search(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(vectors, "BLOCK_BYTES", block_bytes)
