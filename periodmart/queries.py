@@ -21,7 +21,7 @@ from periodmart.operators import bronze
 from periodmart.operators.star import DIM_COLUMNS, fact_columns
 from periodmart.plans import audits, customers, dealers, reports, restatements, sharing
 from periodmart.plans.layers import Layers
-from periodmart.plans.stored import StoredLayers, bronze_view, stored_layers
+from periodmart.plans.stored import StoredLayers, bronze_view, register_views, stored_layers
 from periodmart.functions.columns import pct
 from periodmart.session import as_table, fresh_folder
 from periodmart.sources import landing
@@ -131,6 +131,28 @@ def channel_totals(spark: SparkSession, base: str, period: str | None = None) ->
     return reports.channel_totals(lay.fact, lay.dim("dim_channel"))
 
 
+#: Sums facts per channel key before the join, then adds up the levels.
+CHANNEL_SUBTOTALS = """
+WITH totals AS (
+  SELECT _period, sk_channel, count(*) AS events, sum(coalesce(amount_total, 0)) AS amount
+  FROM cancellations_fact GROUP BY _period, sk_channel
+)
+SELECT CASE grouping_id(t._period, c.channel) WHEN 0 THEN 'channel' WHEN 1 THEN 'period' ELSE 'all' END AS level,
+       t._period, c.channel, sum(t.events) AS events, CAST(sum(t.amount) AS DECIMAL(28, 2)) AS amount_total
+FROM totals t
+LEFT JOIN cancellations_dim_channel c ON c.sk_channel = t.sk_channel AND c._period = t._period
+GROUP BY ROLLUP (t._period, c.channel)
+"""
+
+
+def channel_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Events and amount per channel with a row for each period and one for all,
+    asked in SQL.  The layers stay registered as ``cancellations_*`` views for
+    further statements."""
+    register_views(_layers(spark, base), prefix="cancellations_")
+    return spark.sql(CHANNEL_SUBTOTALS)
+
+
 def top_entities(spark: SparkSession, base: str, period: str | None = None) -> DataFrame:
     lay = _layers(spark, base, period)
     return reports.top_entities(lay.fact, lay.dim("dim_entity"))
