@@ -73,13 +73,19 @@ class Index:
                 for i, c in enumerate(index.centroids)]
         index.graph = np.array(near)
         queries = sample[:200]
-        scores = queries @ sample.T
-        np.fill_diagonal(scores, -np.inf)
-        best = np.argsort(-scores, axis=1)[:, :20]
-        lists_of, distances = index.nearest(points)
+        best = []
+        for at in range(0, len(queries), 20):
+            scores = queries[at : at + 20] @ sample.T
+            scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
+            best.append(np.argsort(-scores, axis=1)[:, :20])
+        # Only these neighbours are looked up, as each takes room for all the centroids around it.
+        others, place = np.unique(np.concatenate(best), return_inverse=True)
+        place = place.reshape(len(queries), -1)
+        looked = [index.nearest(points[others[at : at + 256]]) for at in range(0, len(others), 256)]
+        lists_of, distances = (np.concatenate(x) for x in zip(*looked, strict=True))
         asked, away = index.nearest(index.flat(queries))
         needed = []
-        for row, found in enumerate(best):
+        for row, found in enumerate(place):
             reach = dict(zip(asked[row].tolist(), (away[row] / away[row, 0]).tolist(), strict=True))
             for other in found:
                 inside = distances[other] <= BOUNDARY * distances[other, 0]

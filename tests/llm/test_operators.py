@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -205,6 +206,16 @@ def test_sampling_weights_are_log_odds():
     assert importance.log_odds_scale([1.0, 1.0], [False, True]) < 1e-6
 
 
+def test_fit_of_many_lists_takes_little_memory():
+    sample = np.random.default_rng(4).normal(size=(20_000, 16))
+    tracemalloc.start()
+    index = vectors.Index.fit(sample, 300, float(np.linalg.norm(sample, axis=1).max()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.centroids) == 300 and index.ratio > 1
+    assert peak < 50 * sample.nbytes
+
+
 @pytest.mark.parametrize("block_bytes", [vectors.BLOCK_BYTES, 1 << 17])
 def test_vector_search(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(vectors, "BLOCK_BYTES", block_bytes)
