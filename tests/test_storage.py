@@ -58,6 +58,24 @@ def test_empty_redelivery_empties_period_but_history(spark):
         assert _counts(wh, layer).get("2025-04", 0) > 0, layer
 
 
+def test_neighbouring_runs_share_their_writes(spark, monkeypatch):
+    # Made up: a re-delivery whose only record has neither phone nor date.
+    bare = {"id": 4, "period": "2025-03", "delivery": 3, "lines": [GOLDEN_HEADER, "\t\t10:00\t1\t\t\tWeb"]}
+    more = [{**_files()[1], "id": 4 + n, "period": f"2025-0{4 + n}"} for n in (1, 2)]
+    runs = [(1, "2025-03", 1), (2, "2025-04", 1), (3, "2025-05", 1), (4, "2025-06", 1), (5, "2025-03", 3), (6, "2025-04", 2)]
+    files, lines, runs = feed(spark, [*_files(), bare, *more], runs)
+    written = []
+    replace = Warehouse.replace_partitions
+    monkeypatch.setattr(Warehouse, "replace_partitions", lambda self, layer, *a, **k: (written.append(layer), replace(self, layer, *a, **k))[1])
+    wh = Warehouse(spark, fresh_folder(spark, "wh"))
+    assert Backfill(files, lines, runs, wh).run() == 6
+    assert written.count("curated") == written.count("fact") == 2
+    assert _counts(wh, "history") == {"2025-03": 13, "2025-04": 6, "2025-05": 6, "2025-06": 6}
+    assert _counts(wh, "fact") == {"2025-03": 1, "2025-05": 3, "2025-06": 3}
+    for layer in ("dim_date", "dim_customer", "customer_sketch"):
+        assert set(_counts(wh, layer)) == {"2025-05", "2025-06"}, layer
+
+
 def test_incremental_runs_change_only_their_period(spark):
     files, lines, runs = feed(spark, _files(), [(1, "2025-03", 1), (2, "2025-04", 1), (3, "2025-03", 2)])
     wh = Warehouse(spark, fresh_folder(spark, "wh"))
