@@ -5,6 +5,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 from periodmart.plans import audits, forecast, reports
+from periodmart.plans.layers import Layers
+from periodmart.sources import landing
+from tests.feeds import feed
 
 
 def test_events_without_channel_are_forecast(spark):
@@ -36,3 +39,18 @@ def test_channel_spellings_are_grouped(spark):
     curated = spark.createDataFrame([("2025-03", n) for n in names] + [("2025-04", "Web")], "_period string, channel string")
     found = sorted((r._period, r.spellings, r.rows) for r in reports.channel_variants(curated).collect())
     assert found == [("2025-03", ["Tienda  Norte", "tienda norte"], 2), ("2025-03", ["WEB", "Web", "web "], 4)]
+
+
+def test_corrections_are_found_in_one_shuffle_without_sorting(spark):
+    # Made-up records: one amount appears, one changes and one stays unknown.
+    head = "TELF_CLIENTE\tFECHA\tHORA\tCLIENTE\tMONTO_TOTAL"
+    first = ["911111111\t01/03/2025\t\tA\t", "922222222\t01/03/2025\t10:00\t\t5", "933333333\t01/03/2025\t10:00\tC\t"]
+    second = ["911111111\t01/03/2025\t\tA\t7", "922222222\t01/03/2025\t10:00\t\t6", "933333333\t01/03/2025\t10:00\tC\tx"]
+    files = [{"id": n, "period": "2025-03", "delivery": n, "lines": [head, *rows]} for n, rows in enumerate([first, second], 1)]
+    layers = Layers(*feed(spark, files, []))
+    found = audits.amount_corrections(landing.records(layers.lines, layers.catalog))
+    assert sorted((r.TELF_CLIENTE, r.HORA, r.CLIENTE, r.previous_amount, r.amount) for r in found.collect()) == [
+        ("911111111", None, "A", None, 7), ("922222222", "10:00", None, 5, 6),
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
