@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodmart.operators import bronze, cleanse
+from periodmart.operators.dedup import repeated_keys, split_by_key
+from periodmart.session import as_table, write_settings
 from periodmart.spec import CANCELLATIONS, INGESTION_TS, PERIOD, FeedSpec
 from periodmart.storage.warehouse import Warehouse
 from periodmart.streaming.landing import batch_files, batch_records, start
@@ -47,13 +49,15 @@ class _StreamJob:
 
     def _replace_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
         """Store a batch's rows; a replayed batch replaces its own."""
-        (
-            df.withColumn("_batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PERIOD, "_batch")
-            .parquet(self.table(name))
-        )
+        with write_settings(df.sparkSession):
+            (
+                df.withColumn("_batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .option("compression", "zstd")
+                .partitionBy(PERIOD, "_batch")
+                .parquet(self.table(name))
+            )
 
     def _read(self, name: str) -> DataFrame | None:
         return self.wh.read(name)
@@ -75,8 +79,9 @@ class FileIngest(_StreamJob):
             return self.spark.createDataFrame(
                 [], "path string, _period string, delivery int, rows long, distinct_hashes long"
             )
+        # As bytes, a fingerprint takes half the room.
         return b.groupBy(F.col("_source_file").alias("path"), PERIOD, F.col("_delivery").alias("delivery")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("_record_hash").alias("distinct_hashes")
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.unhex("_record_hash")).alias("distinct_hashes")
         )
 
 
@@ -135,7 +140,11 @@ class CuratedLatest(_StreamJob):
             .withColumn(INGESTION_TS, F.col("_arrived"))
             .drop("_arrived")
         )
-        curated = cleanse.curate(bronze.current(recs, self.spec), self.spec)
+        # Only rows that share their customer event with others are compared.
+        event = cleanse.event_key(self.spec)
+        alone, shared = split_by_key(recs, event, as_table(repeated_keys(recs, event), "repeated-keys"))
+        latest = cleanse.latest_events(bronze.current(shared, self.spec), self.spec)
+        curated = cleanse.typed(alone.unionByName(latest), self.spec)
         self.wh.replace_partitions("curated", curated)
         filled = {r[0] for r in recs.select(PERIOD).distinct().collect()}
         for p in touched:
