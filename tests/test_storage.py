@@ -5,12 +5,13 @@ feeds here are made up for the tests (``tests/feeds.py``)."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Row
 
 from periodmart.plans.layers import Layers
 from periodmart.plans.stored import stored_layers
 from periodmart.session import fresh_folder
 from periodmart.sources import landing
-from periodmart.storage.backfill import Backfill, HeaderError
+from periodmart.storage.backfill import Backfill, HeaderError, side_by_side
 from periodmart.storage.drills import BackfillStopped, StopAt, run_with_stops
 from periodmart.storage.warehouse import LAYERS, Warehouse
 from tests.feeds import GOLDEN_HEADER, GOLDEN_ROWS, feed
@@ -76,6 +77,12 @@ def test_neighbouring_runs_share_their_writes(spark, monkeypatch):
         assert set(_counts(wh, layer)) == {"2025-05", "2025-06"}, layer
 
 
+def test_runs_of_all_periods_take_turns():
+    runs = [Row(run_id=n, period=p) for n, p in enumerate("AABACB", 1)]
+    assert [[r.run_id for r in group] for group in side_by_side(runs)] == [[1, 3, 5], [2, 6], [4]]
+    assert [[r.run_id for r in group] for group in side_by_side(runs, most=2)] == [[1, 3], [5], [2, 6], [4]]
+
+
 def test_incremental_runs_change_only_their_period(spark):
     files, lines, runs = feed(spark, _files(), [(1, "2025-03", 1), (2, "2025-04", 1), (3, "2025-03", 2)])
     wh = Warehouse(spark, fresh_folder(spark, "wh"))
