@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from periodmart.session import WRITE_SETTINGS, as_table, fresh_folder, write_settings
 from periodmart.storage.warehouse import Warehouse
@@ -31,3 +32,12 @@ def test_tables_are_written_with_them(spark, monkeypatch):
     wh.replace_partitions("snapshot", rows, partitions=4)
     assert seen == [WRITE_SETTINGS] * 2
     assert {r[0]: r[1] for r in wh.read("snapshot").groupBy("_period").count().collect()} == {f"2025-0{n}": 10 for n in range(1, 5)}
+
+
+def test_small_files_do_not_crowd_the_large_ones_into_one_task(spark):
+    path = fresh_folder(spark, "mixed")
+    spark.range(0, 400_000, 1, 8).select(F.xxhash64("id").alias("n")).write.parquet(path)
+    spark.range(0, 64, 1, 64).select(F.xxhash64("id").alias("n")).write.mode("append").parquet(path)
+    with write_settings(spark):
+        tasks = spark.read.parquet(path).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 400_000
