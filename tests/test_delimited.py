@@ -13,7 +13,7 @@ from periodmart.plans.stored import register_views
 from periodmart.session import fresh_folder
 from periodmart.sources import landing
 from periodmart.sources.delimited import period_folder, read_landing_period
-from periodmart.storage.backfill import Backfill, HeaderError, load_folder
+from periodmart.storage.backfill import Backfill, FolderLoad, HeaderError, load_folder, load_folders
 from periodmart.storage.warehouse import Warehouse
 from tests.feeds import GOLDEN_HEADER, GOLDEN_ROWS, feed, golden
 
@@ -79,6 +79,24 @@ def test_folder_with_two_header_orders_goes_through_all_layers(spark, tmp_path):
         assert sorted(map(str, a.select(cols).collect())) == sorted(map(str, b.select(cols).collect())), layer
 
 
+def test_folders_of_several_periods_share_their_writes(spark, tmp_path):
+    # Made-up records; the third file is not among those to load.
+    texts = {"2025/03/a+b.tsv": GOLDEN_ROWS, "2025/04/a+b.tsv": GOLDEN_ROWS[:5], "2025/04/other.tsv": GOLDEN_ROWS[5:]}
+    for name, rows in texts.items():
+        (tmp_path / "cancellations" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "cancellations" / name).write_text("\n".join([GOLDEN_HEADER, *rows]) + "\n", encoding="utf-8")
+    wh = Warehouse(spark, fresh_folder(spark, "wh"))
+    loads = [FolderLoad("2025-03", dt.datetime(2025, 4, 2), 7), FolderLoad("2025-04", dt.datetime(2025, 5, 2), 9, ["a+b.tsv"])]
+    load_folders(wh, str(tmp_path), "cancellations", loads)
+    stored = wh.read("history").groupBy("_run_id", "_source_file", "_ingestion_ts").count().collect()
+    assert {(r[0], r[1], r[2].month, r[3]) for r in stored} == {
+        (7, "cancellations/2025/03/a+b.tsv", 4, 12), (9, "cancellations/2025/04/a+b.tsv", 5, 5),
+    }
+    assert wh.finished_runs() == {7, 9}
+    with pytest.raises(ValueError, match="different periods"):
+        load_folders(wh, str(tmp_path), "cancellations", [loads[0], loads[0]])
+
+
 def test_folder_without_required_fields_is_rejected(spark, tmp_path):
     folder = tmp_path / "cancellations" / "2025" / "03"
     folder.mkdir(parents=True)
